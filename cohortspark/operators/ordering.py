@@ -1,18 +1,17 @@
 """Global running totals and positions without funnelling rows through one task.
 
 An unpartitioned ``Window.orderBy`` moves every row into a single task. Here
-the rows are range-partitioned on the order key instead, each partition keeps
-its own running totals, and a table with one row per partition (so bounded
-by the partition count, not the data) supplies the offsets. The partition
-pass is checkpointed so the offsets and the rows always agree, even when a
-task is recomputed after an executor is lost.
+the rows are range-partitioned on the order key instead, each range keeps its
+own running totals, and a table with one row per range (so bounded by the
+partition count, not the data) supplies the offsets. The range assignment is
+checkpointed so the offsets and the rows always agree, even when a task is
+recomputed after an executor is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,26 +47,11 @@ def running_totals(
         v: ("bigint" if isinstance(df.schema[v].dataType, integral) else "double") for v in value_cols
     }
     base = df.select(*[F.col(c).cast(casts[c]).alias(c) if c in casts else F.col(c) for c in df.columns])
-    ranged = base.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(
-        _PART, F.spark_partition_id()
-    )
-    cum_fields = [
-        T.StructField(f"cum_{v}", T.LongType() if casts[v] == "bigint" else T.DoubleType()) for v in value_cols
-    ]
-    schema = T.StructType(ranged.schema.fields + cum_fields)
-
-    def local_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = {v: 0 for v in value_cols}
-        for pdf in batches:
-            for v in value_cols:
-                sums = pdf[v].cumsum() + carry[v]
-                if len(sums):
-                    carry[v] = sums.iloc[-1]
-                pdf[f"cum_{v}"] = sums
-            yield pdf
-
-    local = ranged.mapInPandas(local_sums, schema).checkpoint(eager=True)
-    totals = local.groupBy(_PART).agg(*[F.sum(v).alias(f"tot_{v}") for v in value_cols])
+    # Fix each row's range partition once; the offsets and the running sums both read these rows.
+    ranged = base.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
+    within = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select("*", *[F.sum(v).over(within).alias(f"cum_{v}") for v in value_cols])
+    totals = ranged.groupBy(_PART).agg(*[F.sum(v).alias(f"tot_{v}") for v in value_cols])
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         _PART, *[F.coalesce(F.sum(f"tot_{v}").over(before), F.lit(0)).alias(f"off_{v}") for v in value_cols]

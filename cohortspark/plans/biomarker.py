@@ -79,9 +79,8 @@ def run_biomarker_features(spark: SparkSession, root: str, out_dir: str) -> dict
     raw = write_table(lazy["raw"], f"{out_dir}/labeled_raw_features")
     scaled = write_table(lazy["scaled"], f"{out_dir}/scaled_features")
     samples = write_table(samples_of(scaled, lazy["labels"]), f"{out_dir}/samples_table")
-    write_sample_text(samples, f"{out_dir}/samples")
-    write_sample_text(samples.where(F.col("split") == "train"), f"{out_dir}/train")
-    write_sample_text(samples.where(F.col("split") == "test"), f"{out_dir}/test")
+    # Sample text, one folder per split: samples/split=train and samples/split=test.
+    write_sample_text(samples, f"{out_dir}/samples", split="split")
     return {"vocabulary": vocab, "raw": raw, "scaled": scaled, "samples": samples}
 
 

@@ -96,9 +96,8 @@ def run_mortality_features(events: DataFrame, outcomes: DataFrame, out_dir: str,
     labels = windowed.select("patient_id", "label").distinct()
     samples = labelled_samples(scaled, labels).withColumn("split", _split("patient_id"))
     samples = write_table(samples, f"{out_dir}/samples_table")
-    write_sample_text(samples, f"{out_dir}/samples")
-    write_sample_text(samples.where(F.col("split") == "train"), f"{out_dir}/train")
-    write_sample_text(samples.where(F.col("split") == "test"), f"{out_dir}/test")
+    # Sample text, one folder per split: samples/split=train and samples/split=test.
+    write_sample_text(samples, f"{out_dir}/samples", split="split")
     return {
         "indexed_events": indexed,
         "windowed_events": windowed,

@@ -11,9 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_sample_text(samples: DataFrame, path: str, column: str = "sample") -> None:
-    """Overwrite ``path`` with one text line per sample."""
-    samples.select(column).write.mode("overwrite").text(path)
+def write_sample_text(samples: DataFrame, path: str, column: str = "sample", split: str | None = None) -> None:
+    """Overwrite ``path`` with one text line per sample.
+
+    With ``split`` the lines go to one sub-folder per split value
+    (``split=train``, ``split=test``) in a single pass.
+    """
+    if split:
+        samples.select(column, split).write.mode("overwrite").partitionBy(split).text(path)
+    else:
+        samples.select(column).write.mode("overwrite").text(path)
 
 
 def write_svmlight(samples: DataFrame, path: str, label: str = "label", features: str = "features") -> None:
