@@ -107,7 +107,7 @@ def _sql_list(values: list[str]) -> str:
 _INSTANT = r"'^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$'"
 _NUMBER = r"'^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$'"
 
-_CLINICAL_CTES = f"""
+CLINICAL_CTES = f"""
 WITH meds AS (
   SELECT member_id, TRY_CAST(order_date AS TIMESTAMPTZ) AS order_ts, lower(drug_name) AS medicine
   FROM medication_orders
@@ -160,20 +160,20 @@ strict_controls AS (
 patients AS (SELECT member_id FROM meds UNION SELECT member_id FROM labs UNION SELECT member_id FROM dx)
 """
 
-CLEAN_MEDICATION_ORDERS_SQL = _CLINICAL_CTES + "SELECT member_id, order_ts, medicine FROM meds"
-CLEAN_LAB_RESULTS_SQL = _CLINICAL_CTES + "SELECT member_id, result_ts, test_name, value FROM labs"
-ENCOUNTER_DIAGNOSES_SQL = _CLINICAL_CTES + "SELECT member_id, dx_ts, code FROM dx"
-ABNORMAL_LAB_FLAGS_SQL = _CLINICAL_CTES + "SELECT member_id, result_ts, test_name, value, abnormal FROM flags"
-FIRST_DRUG_EXPOSURE_SQL = _CLINICAL_CTES + "SELECT member_id, first_t1, first_t2, first_t2 < first_t1 AS t2_first FROM firsts"
-PHENOTYPE_CASES_SQL = _CLINICAL_CTES + "SELECT member_id, path FROM cases WHERE path IS NOT NULL"
-PHENOTYPE_CONTROLS_SQL = _CLINICAL_CTES + "SELECT member_id FROM controls"
-PHENOTYPE_LABELS_SQL = _CLINICAL_CTES + """
+CLEAN_MEDICATION_ORDERS_SQL = CLINICAL_CTES + "SELECT member_id, order_ts, medicine FROM meds"
+CLEAN_LAB_RESULTS_SQL = CLINICAL_CTES + "SELECT member_id, result_ts, test_name, value FROM labs"
+ENCOUNTER_DIAGNOSES_SQL = CLINICAL_CTES + "SELECT member_id, dx_ts, code FROM dx"
+ABNORMAL_LAB_FLAGS_SQL = CLINICAL_CTES + "SELECT member_id, result_ts, test_name, value, abnormal FROM flags"
+FIRST_DRUG_EXPOSURE_SQL = CLINICAL_CTES + "SELECT member_id, first_t1, first_t2, first_t2 < first_t1 AS t2_first FROM firsts"
+PHENOTYPE_CASES_SQL = CLINICAL_CTES + "SELECT member_id, path FROM cases WHERE path IS NOT NULL"
+PHENOTYPE_CONTROLS_SQL = CLINICAL_CTES + "SELECT member_id FROM controls"
+PHENOTYPE_LABELS_SQL = CLINICAL_CTES + """
 SELECT p.member_id, CAST(CASE WHEN c.member_id IS NOT NULL THEN 1 WHEN k.member_id IS NOT NULL THEN 2 ELSE 3 END AS INTEGER) AS label
 FROM patients p
 LEFT JOIN (SELECT member_id FROM cases WHERE path IS NOT NULL) c ON p.member_id = c.member_id
 LEFT JOIN controls k ON p.member_id = k.member_id
 """
-PHENOTYPE_LABELS_STRICT_SQL = _CLINICAL_CTES + """
+PHENOTYPE_LABELS_STRICT_SQL = CLINICAL_CTES + """
 SELECT p.member_id, CAST(CASE WHEN c.member_id IS NOT NULL THEN 1 WHEN k.member_id IS NOT NULL THEN 2 ELSE 3 END AS INTEGER) AS label
 FROM patients p
 LEFT JOIN strict_cases c ON p.member_id = c.member_id
