@@ -30,7 +30,7 @@ from cohortspark.sources.tables import read_table
 SEED = 6505
 
 
-def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def event_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "patient_events"), read_table(spark, root, "patient_mortality")
 
 
@@ -134,82 +134,82 @@ def clean_event_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alive_events(spark: SparkSession, root: str) -> DataFrame:
-    return co.alive_events(*_inputs(spark, root))
+    return co.alive_events(*event_inputs(spark, root))
 
 
 def dead_events(spark: SparkSession, root: str) -> DataFrame:
-    return co.dead_events(*_inputs(spark, root))
+    return co.dead_events(*event_inputs(spark, root))
 
 
 def event_count_stats(spark: SparkSession, root: str) -> DataFrame:
-    return co.event_count_stats(*_inputs(spark, root))
+    return co.event_count_stats(*event_inputs(spark, root))
 
 
 def encounter_count_stats(spark: SparkSession, root: str) -> DataFrame:
-    return co.encounter_count_stats(*_inputs(spark, root))
+    return co.encounter_count_stats(*event_inputs(spark, root))
 
 
 def record_length_stats(spark: SparkSession, root: str) -> DataFrame:
-    return co.record_length_stats(*_inputs(spark, root))
+    return co.record_length_stats(*event_inputs(spark, root))
 
 
 def record_length_stats_approx(spark: SparkSession, root: str) -> DataFrame:
-    return co.record_length_stats(*_inputs(spark, root), approximate=True)
+    return co.record_length_stats(*event_inputs(spark, root), approximate=True)
 
 
 def top_event_codes(spark: SparkSession, root: str) -> DataFrame:
-    return co.top_codes(*_inputs(spark, root))
+    return co.top_codes(*event_inputs(spark, root))
 
 
 def cohort_statistics_report(spark: SparkSession, root: str) -> DataFrame:
     """Summary row per cohort; the top-codes table is written beside it."""
-    return run_cohort_statistics(*_inputs(spark, root), job_dir(spark, "cohort_statistics"))["summary"]
+    return run_cohort_statistics(*event_inputs(spark, root), job_dir(spark, "cohort_statistics"))["summary"]
 
 
 def index_dates(spark: SparkSession, root: str) -> DataFrame:
-    return co.index_dates(*_inputs(spark, root))
+    return co.index_dates(*event_inputs(spark, root))
 
 
 def windowed_events(spark: SparkSession, root: str) -> DataFrame:
-    return co.windowed_events(*_inputs(spark, root))
+    return co.windowed_events(*event_inputs(spark, root))
 
 
 def event_feature_counts(spark: SparkSession, root: str) -> DataFrame:
-    counts = event_counts(co.windowed_events(*_inputs(spark, root)))
+    counts = event_counts(co.windowed_events(*event_inputs(spark, root)))
     return counts.select("patient_id", "event_id", F.col("count").alias("events"))
 
 
 def event_vocabulary(spark: SparkSession, root: str) -> DataFrame:
-    counts = event_counts(co.windowed_events(*_inputs(spark, root)))
+    counts = event_counts(co.windowed_events(*event_inputs(spark, root)))
     return build_vocabulary(counts, "event_id")
 
 
 def scaled_event_features(spark: SparkSession, root: str) -> DataFrame:
-    counts = event_counts(co.windowed_events(*_inputs(spark, root)))
+    counts = event_counts(co.windowed_events(*event_inputs(spark, root)))
     return scaled_triples(counts, build_vocabulary(counts, "event_id"))
 
 
 def mortality_samples(spark: SparkSession, root: str) -> DataFrame:
     """The whole feature job; stages and sample text folders are written under the job folder."""
-    out = run_mortality_features(*_inputs(spark, root), job_dir(spark, "mortality_samples"))
+    out = run_mortality_features(*event_inputs(spark, root), job_dir(spark, "mortality_samples"))
     return out["samples"]
 
 
 def mortality_samples_train_fitted(spark: SparkSession, root: str) -> DataFrame:
     out = run_mortality_features(
-        *_inputs(spark, root), job_dir(spark, "mortality_samples_train_fitted"), train_fitted=True
+        *event_inputs(spark, root), job_dir(spark, "mortality_samples_train_fitted"), train_fitted=True
     )
     return out["samples"].select("patient_id", "label", "split", "sample")
 
 
 def read_sparse_samples(spark: SparkSession, root: str) -> DataFrame:
     """Sample lines parsed back into (patient_id, label, idx, value) rows."""
-    return parse_sample_lines(mortality_samples_of(*_inputs(spark, root)), "patient_id")
+    return parse_sample_lines(mortality_samples_of(*event_inputs(spark, root)), "patient_id")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-_WINDOW_CTES = """
+WINDOW_CTES = """
 WITH outc AS (SELECT patient_id, min(time) AS death_date FROM patient_mortality GROUP BY patient_id),
 idx AS (
   SELECT e.patient_id, CAST(CASE WHEN o.patient_id IS NULL THEN 0 ELSE 1 END AS INTEGER) AS label,
@@ -237,24 +237,24 @@ samples AS (
   GROUP BY l.patient_id, l.label)
 """
 
-INDEX_DATES_SQL = _WINDOW_CTES + "SELECT patient_id, label, index_date FROM idx"
+INDEX_DATES_SQL = WINDOW_CTES + "SELECT patient_id, label, index_date FROM idx"
 
-WINDOWED_EVENTS_SQL = _WINDOW_CTES + "SELECT patient_id, event_id, value, label, days_before_index FROM win"
+WINDOWED_EVENTS_SQL = WINDOW_CTES + "SELECT patient_id, event_id, value, label, days_before_index FROM win"
 
-EVENT_FEATURE_COUNTS_SQL = _WINDOW_CTES + "SELECT patient_id, event_id, events FROM cnt"
+EVENT_FEATURE_COUNTS_SQL = WINDOW_CTES + "SELECT patient_id, event_id, events FROM cnt"
 
-EVENT_VOCABULARY_SQL = _WINDOW_CTES + "SELECT idx, event_id FROM voc"
+EVENT_VOCABULARY_SQL = WINDOW_CTES + "SELECT idx, event_id FROM voc"
 
-SCALED_EVENT_FEATURES_SQL = _WINDOW_CTES + "SELECT patient_id, idx, event_id, value FROM scaled"
+SCALED_EVENT_FEATURES_SQL = WINDOW_CTES + "SELECT patient_id, idx, event_id, value FROM scaled"
 
-MORTALITY_SAMPLES_SQL = _WINDOW_CTES + "SELECT patient_id, label, sample, split FROM samples"
+MORTALITY_SAMPLES_SQL = WINDOW_CTES + "SELECT patient_id, label, sample, split FROM samples"
 
-READ_SPARSE_SAMPLES_SQL = _WINDOW_CTES + """
+READ_SPARSE_SAMPLES_SQL = WINDOW_CTES + """
 SELECT s.patient_id, l.label, s.idx, round(s.value, 6) AS value
 FROM scaled s JOIN labels l ON s.patient_id = l.patient_id
 """
 
-MORTALITY_SAMPLES_TRAIN_FITTED_SQL = _WINDOW_CTES.replace("samples AS (", "samples_unused AS (") + """,
+MORTALITY_SAMPLES_TRAIN_FITTED_SQL = WINDOW_CTES.replace("samples AS (", "samples_unused AS (") + """,
 sp AS (SELECT patient_id, CASE WHEN CAST(('0x' || substr(md5('6505:' || CAST(patient_id AS VARCHAR)), 1, 8)) AS BIGINT) / 4294967296 <= 0.2
                                THEN 'test' ELSE 'train' END AS split FROM labels),
 tr AS (SELECT c.* FROM cnt c JOIN sp ON c.patient_id = sp.patient_id WHERE sp.split = 'train'),
@@ -269,13 +269,6 @@ FROM labels l JOIN sp ON l.patient_id = sp.patient_id LEFT JOIN tscaled s ON l.p
 GROUP BY l.patient_id, l.label, sp.split
 """
 
-BAGGED_TRAINING_SAMPLES_SQL = _WINDOW_CTES + """
-SELECT CAST(m.model_id AS INTEGER) AS model_id, s.patient_id, s.label, s.sample
-FROM samples s CROSS JOIN range(1, 11) m(model_id)
-WHERE s.split = 'train'
-  AND CAST(('0x' || substr(md5('6505:' || CAST(m.model_id AS VARCHAR) || ':' || CAST(s.patient_id AS VARCHAR)), 1, 8)) AS BIGINT) / 4294967296 < 0.5
-"""
-
 CLEAN_EVENT_LOG_SQL = """
 SELECT patient_id, event_id,
        CASE WHEN starts_with(event_id, 'DIAG') THEN 'DIAG' WHEN starts_with(event_id, 'LAB') THEN 'LAB' ELSE 'DRUG' END AS domain,
