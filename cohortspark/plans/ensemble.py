@@ -25,11 +25,14 @@ SEED = 6505
 
 
 def sample_entries(samples: DataFrame, key: str) -> DataFrame:
-    """(key, label, features) from sample lines, features as printed (six decimals)."""
+    """(key, label, features) per sample line, features as printed (six decimals).
+
+    Lines are keyed by (key, label), so an entity with two labels keeps two samples.
+    """
     pairs = parse_sample_lines(samples, key)
-    entries = pairs.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("idx", "value"))).alias("features"))
+    entries = pairs.groupBy(key, "label").agg(F.array_sort(F.collect_list(F.struct("idx", "value"))).alias("features"))
     empty = F.array().cast("array<struct<idx:int,value:double>>")
-    return samples.select(key, "label").join(entries, key, "left").select(
+    return samples.select(key, "label").join(entries, [key, "label"], "left").select(
         key, "label", F.coalesce("features", empty).alias("features")
     )
 
