@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.columns import keyed_uniform
+from cohortspark.session import ship_library
 
 WEIGHT_SCHEMA = "model_id int, idx int, weight double"
 
@@ -66,6 +67,7 @@ def train_sgd_ensemble(
     seed: int = 6505,
 ) -> DataFrame:
     """(model_id, idx, weight) per bag of (model_id, key, label, features) rows; nonzero weights only."""
+    ship_library(bags.sparkSession)
     counts = {r["model_id"]: r["n"] for r in bags.groupBy("model_id").agg(F.count("*").alias("n")).collect()}
     shards = {m: max(1, math.ceil(n / shard_rows)) for m, n in counts.items()}
     shard_count = F.create_map(*[x for m, s in shards.items() for x in (F.lit(m), F.lit(s))])

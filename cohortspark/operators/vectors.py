@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortspark.session import ship_library
+
 
 def _scatter(entries: pd.Series, size: int, shift: np.ndarray | None = None, scale: np.ndarray | None = None) -> pd.Series:
     out = []
@@ -58,6 +60,7 @@ def standardize(
     zero deviation becomes all 0. The moments reach the tasks inside the UDF
     closure.
     """
+    ship_library(entries_df.sparkSession)
     n = entries_df.count()
     mean = np.zeros(size)
     std = np.zeros(size)

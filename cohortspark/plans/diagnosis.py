@@ -10,6 +10,7 @@ tables report hard-prediction metrics per model and split.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from cohortspark.operators import classify as cf
 from cohortspark.operators.metrics import classification_metrics
 from cohortspark.operators.vectors import densify, to_vector
 from cohortspark.plans.biomarker import run_biomarker_features
+from cohortspark.session import ship_library
 from cohortspark.plans.ensemble import sample_entries
 from cohortspark.sources.outputs import job_dir, write_table
 from cohortspark.sources.text import write_predictions
@@ -40,6 +42,7 @@ TUNED_MODELS: dict[str, Callable] = {
 
 def design_rows(samples: DataFrame, size: int) -> DataFrame:
     """(patno, label, split, features vector) from sample lines; vectors are ``size`` wide."""
+    ship_library(samples.sparkSession)
     entries = sample_entries(samples, "patno")
     return entries.join(samples.select("patno", "label", "split"), ["patno", "label"]).select(
         "patno", "label", "split", to_vector(densify("features", size)).alias("features")
@@ -73,13 +76,23 @@ def _diagnose(spark: SparkSession, root: str, name: str, model: Callable, extra:
     return stored
 
 
-def compare(rows: DataFrame, models: dict[str, Callable]) -> DataFrame:
-    """Hard-prediction metrics per model and split, each model fit on the training rows."""
+def compare(rows: DataFrame, models: dict[str, Callable], parallelism: int = 8) -> DataFrame:
+    """Hard-prediction metrics per model and split, each model fit on the training rows.
+
+    The fits are independent and run as concurrent Spark jobs; each result
+    is materialized (a few rows) before the tables are stacked.
+    """
     train = rows.where(F.col("split") == "train").persist()
-    tables = []
-    for name, model in models.items():
+    spark = rows.sparkSession
+
+    def evaluate(item: tuple[str, Callable]) -> DataFrame:
+        name, model = item
         scored = model(train)(rows).select("split", "label", "prediction")
-        tables.append(classification_metrics(scored, by=["split"]).select(F.lit(name).alias("model"), "*"))
+        table = classification_metrics(scored, by=["split"]).select(F.lit(name).alias("model"), "*")
+        return spark.createDataFrame(table.collect(), table.schema)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        tables = list(pool.map(evaluate, models.items()))
     out = tables[0]
     for t in tables[1:]:
         out = out.unionByName(t)

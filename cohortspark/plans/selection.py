@@ -12,6 +12,7 @@ model families; the full grids are kept as presets for offline tuning.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,26 +107,39 @@ FULL_GRIDS: dict[str, tuple[Callable, list[dict]]] = {
 }
 
 
-def grid_search(folded: DataFrame, grids: dict[str, tuple[Callable, list[dict]]]) -> DataFrame:
-    """(family, params, auc, spread): every setting's mean held-out hard-label AUC, best first per family."""
+def grid_search(folded: DataFrame, grids: dict[str, tuple[Callable, list[dict]]], parallelism: int = 8) -> DataFrame:
+    """(family, params, auc, spread): every setting's mean held-out hard-label AUC and twice its spread.
+
+    Fits are independent, so they run as concurrent Spark jobs from a thread
+    pool, the way ``CrossValidator(parallelism=...)`` does.
+    """
     spark = folded.sparkSession
+    tasks = [
+        (family, repr(params), factory, params, hold)
+        for family, (factory, settings) in grids.items()
+        for params in settings
+        for hold in range(FOLDS)
+    ]
+
+    def held_out_auc(task: tuple) -> tuple[str, str, float | None]:
+        family, label, factory, params, hold = task
+        train = folded.where(F.col("fold") != hold)
+        scored = factory(**params)(train)(folded.where(F.col("fold") == hold))
+        return family, label, classification_metrics(scored).first()["auc_hard"]
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        outcomes = list(pool.map(held_out_auc, tasks))
+    by_setting: dict[tuple[str, str], list[float]] = {}
+    for family, label, auc in outcomes:
+        by_setting.setdefault((family, label), [])
+        if auc is not None:
+            by_setting[(family, label)].append(auc)
     results = []
-    for family, (factory, settings) in grids.items():
-        for params in settings:
-            model = factory(**params)
-            aucs = []
-            for hold in range(FOLDS):
-                train = folded.where(F.col("fold") != hold)
-                scored = model(train)(folded.where(F.col("fold") == hold))
-                aucs.append(classification_metrics(scored).first()["auc_hard"])
-            valid = [a for a in aucs if a is not None]
-            mean = sum(valid) / len(valid) if valid else None
-            spread = (
-                2 * (sum((a - mean) ** 2 for a in valid) / len(valid)) ** 0.5 if valid else None
-            )
-            results.append((family, repr(params), mean, spread))
-    table = spark.createDataFrame(results, "family string, params string, auc double, spread double")
-    return table
+    for (family, label), aucs in by_setting.items():
+        mean = sum(aucs) / len(aucs) if aucs else None
+        spread = 2 * (sum((a - mean) ** 2 for a in aucs) / len(aucs)) ** 0.5 if aucs else None
+        results.append((family, label, mean, spread))
+    return spark.createDataFrame(results, "family string, params string, auc double, spread double")
 
 
 def best_per_family(table: DataFrame) -> DataFrame:
