@@ -70,9 +70,20 @@ def boxplot_stats(wide: DataFrame, keys: Sequence[str], features: Sequence[str],
     )
 
 
-def feature_pair_counts(wide: DataFrame, x: str, y: str, label: str = "label") -> DataFrame:
-    """(label, x, y, patients): rows per distinct label and value pair; NULL is its own value."""
-    return wide.groupBy(label, F.col(x).alias("x"), F.col(y).alias("y")).agg(F.count("*").alias("patients"))
+def feature_pair_counts(
+    wide: DataFrame, x: str, y: str, label: str = "label", bin_width: float | None = None
+) -> DataFrame:
+    """(label, x, y, patients): rows per distinct label and value pair; NULL is its own value.
+
+    With ``bin_width`` each value is replaced by the lower edge of its bin,
+    for continuous features.
+    """
+    def edge(c: str) -> F.Column:
+        return F.floor(F.col(c) / bin_width) * bin_width if bin_width else F.col(c)
+
+    return wide.groupBy(label, edge(x).cast("double").alias("x"), edge(y).cast("double").alias("y")).agg(
+        F.count("*").alias("patients")
+    )
 
 
 def rule_accuracy(wide: DataFrame, keys: Sequence[str], features: Sequence[str], label: str = "label", cut: float = 0.0) -> DataFrame:
