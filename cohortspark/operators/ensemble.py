@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 from cohortspark.functions.columns import keyed_uniform
 from cohortspark.session import ship_library
 
-WEIGHT_SCHEMA = "model_id int, idx int, weight double"
-
-
 def sgd_pass(
     rows: list[tuple[np.ndarray, np.ndarray, float]], eta: float, mu: float, size: int, update: str = "default"
 ) -> np.ndarray:

@@ -57,20 +57,14 @@ def study_design(spark: SparkSession, root: str, out_dir: str) -> tuple[DataFram
     return rows, size, stages
 
 
-def fit_and_score(model: Callable, rows: DataFrame) -> DataFrame:
-    """Fit on the training rows and apply to every row."""
-    train = rows.where(F.col("split") == "train").persist()
-    fitted = model(train)
-    scored = fitted(rows)
-    return scored
-
-
 def _diagnose(spark: SparkSession, root: str, name: str, model: Callable, extra: list[str]) -> DataFrame:
     out = job_dir(spark, name)
     rows, _, _ = study_design(spark, root, out)
-    train = rows.where(F.col("split") == "train")
+    train = rows.where(F.col("split") == "train").persist()
     test = rows.where(F.col("split") == "test")
-    predicted = model(train)(test).select("patno", "label", F.col("prediction").cast("int"), *extra)
+    fitted = model(train)
+    train.unpersist()
+    predicted = fitted(test).select("patno", "label", F.col("prediction").cast("int"), *extra)
     stored = write_table(predicted, f"{out}/predictions_table")
     write_predictions(stored, f"{out}/predictions", "patno")
     return stored
@@ -93,6 +87,7 @@ def compare(rows: DataFrame, models: dict[str, Callable], parallelism: int = 8)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         tables = list(pool.map(evaluate, models.items()))
+    train.unpersist()
     out = tables[0]
     for t in tables[1:]:
         out = out.unionByName(t)

@@ -208,4 +208,5 @@ def hyperparameter_grid_search(spark: SparkSession, root: str) -> DataFrame:
     rows, _, _ = study_design(spark, root, out)
     folded = write_table(training_folds(rows), f"{out}/folded_training_rows").persist()
     table = write_table(grid_search(folded, GRIDS), f"{out}/all_settings")
+    folded.unpersist()
     return best_per_family(table)
