@@ -10,25 +10,32 @@ distribution ``spark-submit --py-files`` uses. The archive holds only code.
 from __future__ import annotations
 
 import tempfile
+import threading
 import zipfile
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 _shipped: set[str] = set()
+_lock = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Ship the package to the executors once per SparkContext."""
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _shipped:
-        return
+    with _lock:
+        if app in _shipped:
+            return
+        _ship(sc)
+        _shipped.add(app)
+
+
+def _ship(sc) -> None:
     package = Path(__file__).resolve().parent
-    # Spark serves the archive to executors from the driver; it is removed with the driver's temp space.
+    # Spark serves the archive to the executors from the driver, as it does for --py-files.
     archive = Path(tempfile.mkdtemp(prefix="cohortspark-lib-")) / "cohortspark.zip"
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for path in package.rglob("*.py"):
             zf.write(path, Path(package.name) / path.relative_to(package))
     sc.addPyFile(str(archive))
-    _shipped.add(app)
