@@ -188,6 +188,32 @@ def top_codes(events: DataFrame, outcomes: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def domain_activity(events: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per cohort and code domain: patients with such an event, event rows, distinct codes, mean rows per patient.
+
+    Rows are first counted per (patient, code), so the hot patient is
+    combined map-side before the cohort-level distinct counts.
+    """
+    domain = F.coalesce(*[F.when(F.col("event_id").startswith(d), F.lit(d)) for d in DOMAINS])
+    per_code = (
+        events.where(F.col("event_id").isNotNull())
+        .withColumn("domain", domain)
+        .where(F.col("domain").isNotNull())
+        .groupBy("patient_id", "domain", "event_id")
+        .agg(F.count("*").alias("n"))
+    )
+    dead = outcomes.select("patient_id").distinct().withColumn("_dead", F.lit(True))
+    tagged = per_code.join(dead, "patient_id", "left").withColumn(
+        "cohort", F.when(F.col("_dead"), F.lit("dead")).otherwise(F.lit("alive"))
+    )
+    return tagged.groupBy("cohort", "domain").agg(
+        F.count_distinct("patient_id").alias("patients"),
+        F.sum("n").alias("events"),
+        F.count_distinct("event_id").alias("codes"),
+        (F.sum("n") / F.count_distinct("patient_id")).alias("events_per_patient"),
+    )
+
+
 def cohort_summary(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row per cohort with event, encounter and record-length statistics, from one per-patient pass."""
     per_patient = patient_cohorts(events, outcomes).withColumn(

@@ -161,6 +161,11 @@ def top_event_codes(spark: SparkSession, root: str) -> DataFrame:
     return co.top_codes(*event_inputs(spark, root))
 
 
+def domain_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort and code domain: how many patients have such events, how many rows and distinct codes."""
+    return co.domain_activity(*event_inputs(spark, root))
+
+
 def cohort_statistics_report(spark: SparkSession, root: str) -> DataFrame:
     """Summary row per cohort; the top-codes table is written beside it."""
     return run_cohort_statistics(*event_inputs(spark, root), job_dir(spark, "cohort_statistics"))["summary"]
@@ -325,6 +330,18 @@ SELECT cohort, count(*) AS patients,
 FROM pp GROUP BY cohort
 """
 
+DOMAIN_ACTIVITY_SQL = """
+WITH c AS (
+  SELECT e.patient_id, e.event_id,
+         CASE WHEN EXISTS (SELECT 1 FROM patient_mortality m WHERE m.patient_id = e.patient_id) THEN 'dead' ELSE 'alive' END AS cohort,
+         CASE WHEN starts_with(e.event_id, 'DIAG') THEN 'DIAG' WHEN starts_with(e.event_id, 'LAB') THEN 'LAB'
+              WHEN starts_with(e.event_id, 'DRUG') THEN 'DRUG' END AS domain
+  FROM patient_events e WHERE e.event_id IS NOT NULL)
+SELECT cohort, domain, count(DISTINCT patient_id) AS patients, count(*) AS events, count(DISTINCT event_id) AS codes,
+       count(*) / count(DISTINCT patient_id) AS events_per_patient
+FROM c WHERE domain IS NOT NULL GROUP BY cohort, domain
+"""
+
 TOP_EVENT_CODES_SQL = """
 WITH c AS (
   SELECT CASE WHEN EXISTS (SELECT 1 FROM patient_mortality m WHERE m.patient_id = e.patient_id) THEN 'dead' ELSE 'alive' END AS cohort,

@@ -25,6 +25,7 @@ ORACLE_CASES = [
     (m.encounter_count_stats, m.ENCOUNTER_COUNT_STATS_SQL),
     (m.record_length_stats, m.RECORD_LENGTH_STATS_SQL),
     (m.top_event_codes, m.TOP_EVENT_CODES_SQL),
+    (m.domain_activity, m.DOMAIN_ACTIVITY_SQL),
     (m.cohort_statistics_report, m.COHORT_STATISTICS_REPORT_SQL),
 ]
 
