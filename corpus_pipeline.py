@@ -53,9 +53,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to ``documents``; each writes its result, from which the next one starts."""
-    docs = documents(spark, sf_dir)
+    docs = documents(spark, root)
     for k, (_, stage) in enumerate(STAGES):
-        docs = write_table(stage(spark, docs, sf_dir), job_dir(spark, f"corpus_pipeline/{k}", sf_dir))
+        docs = write_table(stage(spark, docs, root), job_dir(spark, f"corpus_pipeline/{k}", root))
     return docs
