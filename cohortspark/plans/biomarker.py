@@ -108,7 +108,7 @@ def unpivot_study_forms(spark: SparkSession, root: str) -> DataFrame:
 def merge_study_forms(spark: SparkSession, root: str) -> DataFrame:
     """Merged long biomarker rows; also exported as comma-separated text without header."""
     merged, _ = study_measurements(spark, root)
-    out = job_dir(spark, "merge_study_forms")
+    out = job_dir(spark, "merge_study_forms", root)
     stored = write_table(merged, f"{out}/merged")
     write_delimited(stored, f"{out}/export", sep=",")
     return stored
@@ -135,7 +135,7 @@ def scaled_study_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def biomarker_samples(spark: SparkSession, root: str) -> DataFrame:
-    return run_biomarker_features(spark, root, job_dir(spark, "biomarker_samples"))["samples"]
+    return run_biomarker_features(spark, root, job_dir(spark, "biomarker_samples", root))["samples"]
 
 
 def study_wide_features(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +164,7 @@ def rule_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 def _composite(spark: SparkSession, root: str, name: str, features: list[str], mode: str, cut: float) -> DataFrame:
     scored = st.composite_rule(wide_features(spark, root), ["patno"], features, mode, cut)
-    out = job_dir(spark, name)
+    out = job_dir(spark, name, root)
     stored = write_table(scored, f"{out}/rows")
     write_table(st.rule_table_accuracy(stored), f"{out}/accuracy")
     return stored

@@ -58,7 +58,7 @@ def study_design(spark: SparkSession, root: str, out_dir: str) -> tuple[DataFram
 
 
 def _diagnose(spark: SparkSession, root: str, name: str, model: Callable, extra: list[str]) -> DataFrame:
-    out = job_dir(spark, name)
+    out = job_dir(spark, name, root)
     rows, _, _ = study_design(spark, root, out)
     train = rows.where(F.col("split") == "train").persist()
     test = rows.where(F.col("split") == "test")
@@ -127,12 +127,12 @@ def random_forest_diagnosis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def baseline_model_comparison(spark: SparkSession, root: str) -> DataFrame:
-    out = job_dir(spark, "baseline_model_comparison")
+    out = job_dir(spark, "baseline_model_comparison", root)
     rows, _, _ = study_design(spark, root, out)
     return write_table(compare(rows, BASELINE_MODELS), f"{out}/comparison")
 
 
 def tuned_model_comparison(spark: SparkSession, root: str) -> DataFrame:
-    out = job_dir(spark, "tuned_model_comparison")
+    out = job_dir(spark, "tuned_model_comparison", root)
     rows, _, _ = study_design(spark, root, out)
     return write_table(compare(rows, TUNED_MODELS), f"{out}/comparison")

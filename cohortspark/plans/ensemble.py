@@ -74,7 +74,7 @@ def bagged_training_samples(spark: SparkSession, root: str) -> DataFrame:
 
 def sgd_ensemble_weights(spark: SparkSession, root: str) -> DataFrame:
     """Member weights, stored as a table under the job folder and read back."""
-    out = job_dir(spark, "sgd_ensemble_weights")
+    out = job_dir(spark, "sgd_ensemble_weights", root)
     bags = write_table(bagged(m.mortality_samples_of(*m.event_inputs(spark, root))), f"{out}/bags")
     entries = sample_entries(bags.select("patient_id", "label", "sample").distinct(), "patient_id").drop("label")
     weights = train_sgd_ensemble(bags.join(entries, "patient_id"), "patient_id", seed=SEED)
@@ -83,7 +83,7 @@ def sgd_ensemble_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def mortality_ensemble_roc(spark: SparkSession, root: str) -> DataFrame:
     """Test scores of the whole ensemble job; bags, weights, ROC points and AUC are written beside them."""
-    return run_ensemble(spark, root, job_dir(spark, "mortality_ensemble_roc"))["scores"]
+    return run_ensemble(spark, root, job_dir(spark, "mortality_ensemble_roc", root))["scores"]
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

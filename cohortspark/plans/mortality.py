@@ -130,7 +130,7 @@ def run_clean_events(raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
 def clean_event_log(spark: SparkSession, root: str) -> DataFrame:
     """Typed, valid event rows; invalid rows are written aside with a reason."""
     raw = read_table(spark, root, "patient_events")
-    return run_clean_events(raw, job_dir(spark, "clean_event_log"))["events"]
+    return run_clean_events(raw, job_dir(spark, "clean_event_log", root))["events"]
 
 
 def alive_events(spark: SparkSession, root: str) -> DataFrame:
@@ -168,7 +168,7 @@ def domain_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_statistics_report(spark: SparkSession, root: str) -> DataFrame:
     """Summary row per cohort; the top-codes table is written beside it."""
-    return run_cohort_statistics(*event_inputs(spark, root), job_dir(spark, "cohort_statistics"))["summary"]
+    return run_cohort_statistics(*event_inputs(spark, root), job_dir(spark, "cohort_statistics", root))["summary"]
 
 
 def index_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -196,13 +196,13 @@ def scaled_event_features(spark: SparkSession, root: str) -> DataFrame:
 
 def mortality_samples(spark: SparkSession, root: str) -> DataFrame:
     """The whole feature job; stages and sample text folders are written under the job folder."""
-    out = run_mortality_features(*event_inputs(spark, root), job_dir(spark, "mortality_samples"))
+    out = run_mortality_features(*event_inputs(spark, root), job_dir(spark, "mortality_samples", root))
     return out["samples"]
 
 
 def mortality_samples_train_fitted(spark: SparkSession, root: str) -> DataFrame:
     out = run_mortality_features(
-        *event_inputs(spark, root), job_dir(spark, "mortality_samples_train_fitted"), train_fitted=True
+        *event_inputs(spark, root), job_dir(spark, "mortality_samples_train_fitted", root), train_fitted=True
     )
     return out["samples"].select("patient_id", "label", "split", "sample")
 

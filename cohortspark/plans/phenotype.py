@@ -50,7 +50,7 @@ def run_phenotype_labels(spark: SparkSession, root: str, out_dir: str, strict: b
 
 def clean_medication_orders(spark: SparkSession, root: str) -> DataFrame:
     """Typed medication orders; unreadable rows are written aside with a reason."""
-    out = job_dir(spark, "clean_medication_orders")
+    out = job_dir(spark, "clean_medication_orders", root)
     valid, rejected = cl.clean_medications(read_table(spark, root, "medication_orders"))
     write_table(rejected, f"{out}/rejected")
     return write_table(valid, f"{out}/medications")
@@ -58,7 +58,7 @@ def clean_medication_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_lab_results(spark: SparkSession, root: str) -> DataFrame:
     """Typed numeric lab results; unreadable rows are written aside with a reason."""
-    out = job_dir(spark, "clean_lab_results")
+    out = job_dir(spark, "clean_lab_results", root)
     valid, rejected = cl.clean_labs(read_table(spark, root, "lab_results"))
     write_table(rejected, f"{out}/rejected")
     return write_table(valid, f"{out}/labs")
@@ -89,11 +89,11 @@ def phenotype_controls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def phenotype_labels(spark: SparkSession, root: str) -> DataFrame:
-    return run_phenotype_labels(spark, root, job_dir(spark, "phenotype_labels"))
+    return run_phenotype_labels(spark, root, job_dir(spark, "phenotype_labels", root))
 
 
 def phenotype_labels_strict(spark: SparkSession, root: str) -> DataFrame:
-    return run_phenotype_labels(spark, root, job_dir(spark, "phenotype_labels_strict"), strict=True)
+    return run_phenotype_labels(spark, root, job_dir(spark, "phenotype_labels_strict", root), strict=True)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

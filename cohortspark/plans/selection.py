@@ -153,7 +153,7 @@ def best_per_family(table: DataFrame) -> DataFrame:
 
 def tree_importances(spark: SparkSession, root: str) -> DataFrame:
     """Importances per vocabulary index; their minimum, maximum and mean are written beside them."""
-    out = job_dir(spark, "tree_importances")
+    out = job_dir(spark, "tree_importances", root)
     _, imp, _ = importances_of(spark, root, out)
     write_table(
         imp.agg(F.min("importance").alias("min"), F.max("importance").alias("max"), F.avg("importance").alias("mean")),
@@ -164,20 +164,20 @@ def tree_importances(spark: SparkSession, root: str) -> DataFrame:
 
 def importance_sweep(spark: SparkSession, root: str) -> DataFrame:
     """The AUC-versus-features curve; the curve data is written for plotting."""
-    out = job_dir(spark, "importance_sweep")
+    out = job_dir(spark, "importance_sweep", root)
     rows, imp, _ = importances_of(spark, root, out)
     return sweep_of(rows, imp, out)
 
 
 def best_importance_threshold(spark: SparkSession, root: str) -> DataFrame:
-    out = job_dir(spark, "best_importance_threshold")
+    out = job_dir(spark, "best_importance_threshold", root)
     rows, imp, _ = importances_of(spark, root, out)
     return sl.best_threshold(sweep_of(rows, imp, out))
 
 
 def select_important_features(spark: SparkSession, root: str) -> DataFrame:
     """Kept features by importance; both splits' samples are rewritten with only them."""
-    out = job_dir(spark, "select_important_features")
+    out = job_dir(spark, "select_important_features", root)
     rows, imp, stages = importances_of(spark, root, out)
     threshold = sl.best_threshold(sweep_of(rows, imp, out)).first()["threshold"]
     kept = write_table(sl.select_features(imp, threshold), f"{out}/selected_features")
@@ -187,7 +187,7 @@ def select_important_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_validated_auc(spark: SparkSession, root: str) -> DataFrame:
-    out = job_dir(spark, "cross_validated_auc")
+    out = job_dir(spark, "cross_validated_auc", root)
     rows, _, _ = study_design(spark, root, out)
     long = write_table(sl.long_rows(training_folds(rows)), f"{out}/long_training_rows")
     return sl.cross_validated_stump(long, FOLDS)
@@ -195,7 +195,7 @@ def cross_validated_auc(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_selection_report(spark: SparkSession, root: str) -> DataFrame:
     """Tuned models refit on the selected features, with the threshold and feature count, per model and split."""
-    stages = run_feature_selection(spark, root, job_dir(spark, "feature_selection_report"))
+    stages = run_feature_selection(spark, root, job_dir(spark, "feature_selection_report", root))
     best = stages["best"].first()
     return stages["refit"].select(
         F.lit(best["threshold"]).alias("threshold"), F.lit(best["n_features"]).alias("n_features"), "*"
@@ -204,7 +204,7 @@ def feature_selection_report(spark: SparkSession, root: str) -> DataFrame:
 
 def hyperparameter_grid_search(spark: SparkSession, root: str) -> DataFrame:
     """Each family's best setting and its cross-validated AUC; every setting's score is written beside it."""
-    out = job_dir(spark, "hyperparameter_grid_search")
+    out = job_dir(spark, "hyperparameter_grid_search", root)
     rows, _, _ = study_design(spark, root, out)
     folded = write_table(training_folds(rows), f"{out}/folded_training_rows").persist()
     table = write_table(grid_search(folded, GRIDS), f"{out}/all_settings")

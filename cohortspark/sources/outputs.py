@@ -9,6 +9,7 @@ gets a fresh scratch folder, as tests do.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,10 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """A stable folder per job under the output root; reruns overwrite it."""
-    return f"{output_root(spark)}/cohortspark/{job}"
+def job_dir(spark: SparkSession, job: str, root: str = "") -> str:
+    """A stable folder for a job on the input folder ``root``; a rerun on the same input overwrites it."""
+    source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/cohortspark/{source}/{job}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
