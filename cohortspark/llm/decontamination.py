@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from cohortspark.llm.columns import all_of, unused
 from cohortspark.llm.tokens import text_buffers
 from cohortspark.llm.words import words_of
-from cohortspark.session import ship_library
+from cohortspark.llm.session import prepare
 
 WINDOW = 10
 BLOCK_BYTES = 8 << 20  # benchmark text held by the driver and by each Python worker at a time; about ten times that in tables
@@ -149,7 +149,7 @@ def find_benchmark_text(
     A column of that name is replaced. A null or empty text has no words. Items without words or id find nothing; repeated items count once.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare(spark)
     rows = benchmark.where(F.col(item).isNotNull() & F.col(item_text).isNotNull()).select(
         F.col(item).cast("string").alias("item"), F.col(item_text).alias("text")
     ).distinct()

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from cohortspark.llm.sharding import key_ranges
 from cohortspark.llm.tokens import runs, text_buffers
 from cohortspark.llm.words import mixed
-from cohortspark.session import ship_library
+from cohortspark.llm.session import prepare
 
 PRIME = (1 << 31) - 1
 BASES = (1_000_003_457 % PRIME, 725_843_261)  # two bases: spans agree by chance once in 2**62
@@ -139,7 +139,7 @@ def with_next(docs: DataFrame, key: str, size: Column, carried: dict[str, str],
     columns. The rows are cut into key ranges that are ordered apart; the first row of a range is also sent
     to the range before it, so no range needs another.
     """
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     total = docs.agg(F.sum(size)).head()[0] or 0
     ranged, n = key_ranges(docs, key, F.coalesce(size, F.lit(0)) + 16, int(total // range_bytes) + 1, "_range")
     ranged = ranged.withColumn("_key", F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))))

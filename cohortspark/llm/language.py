@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortspark.llm.columns import all_of, unused
 from cohortspark.llm.tokens import runs, text_buffers
 from cohortspark.llm.words import grouped
-from cohortspark.session import ship_library
+from cohortspark.llm.session import prepare
 
 SAMPLE_ROWS = 20_000  # labelled rows for the text model, over all languages together, in expectation
 BUCKETS = 1 << 15  # hashed trigrams
@@ -114,7 +114,7 @@ def identify_languages(
     Columns of these names are replaced. Where no row declares a language, none can be told.
     """
     spark = df.sparkSession
-    ship_library(spark)
+    prepare(spark)
     plain = df.drop(*names)
     code = F.lower(F.regexp_extract(declared, "^[A-Za-z]{2,3}", 0))
     code = F.when(code != "", code)

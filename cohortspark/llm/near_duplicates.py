@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cohortspark.llm.columns import all_of, unused
 from cohortspark.llm.components import connected_components
 from cohortspark.llm.words import grouped, mixed, words_of
-from cohortspark.session import ship_library
+from cohortspark.llm.session import prepare
 from cohortspark.sources.outputs import output_root
 
 SHINGLE = 5
@@ -133,7 +133,7 @@ def similar_texts(docs: DataFrame, text: str = "text", threshold: float = THRESH
     """The distinct texts that have a link: key (MD5 of the text), root (smallest key of its class), text_links and
     document_links (texts and documents with a similarity of at least ``threshold``, without equal texts)."""
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare(spark)
     output_root(spark)
     body = F.coalesce(F.col(text), F.lit(""))
     keyed = docs.select(F.unhex(F.md5(body)).alias("key"), body.alias("text"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.tokens import word_encoder
-from cohortspark.session import ship_library
+from cohortspark.llm.session import prepare
 
 CLASSES = 128  # lengths are rounded up to multiples of window / CLASSES for the histogram
 POOL_TOKENS = 4 << 20  # tokens packed together; bounds a task's memory
@@ -114,7 +114,7 @@ def pack_documents(
     begins in its sequence, without gaps). A null or empty text has its end id alone; repeated rows are packed
     each; a null key stays null.
     """
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     rows = docs.select(F.col(key).cast("long").alias(key), F.col(text).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).head()[0] or 0
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.llm.columns import all_of
-from cohortspark.session import ship_library
+from cohortspark.llm.session import prepare
 
 # Expected number of sampled keys for each range; the driver holds ranges x SAMPLES_PER_RANGE longs.
 SAMPLES_PER_RANGE = 40
@@ -57,7 +57,7 @@ def sampled_splitters(df: DataFrame, key: Column, size: Column, ranges: int) ->
 
 def key_ranges(df: DataFrame, key: str, size: Column, ranges: int, name: str) -> tuple[DataFrame, int]:
     """Add ``name``, the number of the record's key range (ranges ascend with the key), and count the ranges."""
-    ship_library(df.sparkSession)
+    prepare(df.sparkSession)
     splitters = sampled_splitters(df, F.col(key), size, ranges)
     return df.withColumn(name, _in_range(F.col(key), splitters)), len(splitters) + 1
 
@@ -72,7 +72,7 @@ def shard_records(
     Null keys count as one key, null sizes as 0. The driver sees one row per range.
     """
     spark = df.sparkSession
-    ship_library(spark)
+    prepare(spark)
     wanted = shards * ranges_per_shard
     keyed = df.withColumn("_key", key.cast("long")).withColumn("_size", F.coalesce(size.cast("long"), F.lit(0)))
     splitters = sampled_splitters(keyed, F.col("_key"), F.col("_size"), wanted)

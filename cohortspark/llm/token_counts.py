@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.session import ship_library
+from cohortspark.llm.session import prepare
 
 BATCH_BYTES = 1 << 20  # texts encoded together
 PART_BYTES = 1 << 16  # longer texts are split into parts of about this size
@@ -73,7 +73,7 @@ def count_tokens(text: Column, model_path: str) -> Column:
 
 def token_counts(docs: DataFrame, model_path: str, limit: int = 4096, text: str = "text") -> DataFrame:
     """Add ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens); null texts are empty."""
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     return docs.select(
         "*",
         F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm.sharding import key_ranges
 from cohortspark.llm.tokens import word_encoder
-from cohortspark.session import ship_library
+from cohortspark.llm.session import prepare
 
 # Selector k packs COUNTS[k] ids of WIDTHS[k] bits each.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -104,7 +104,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
     A null text is empty; each document ends with ``end_id``. Returns the stored table. Each task sorts and
     encodes one range of keys of about ``RANGE_BYTES``, streaming segment by segment.
     """
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     size = F.octet_length("text") + 16
     total = rows.agg(F.sum(size)).head()[0] or 0
@@ -150,7 +150,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of the token files at ``path``: doc_id, start (ids of all documents before it),
     n_tokens, and ids as little-endian unsigned 32-bit integers."""
-    ship_library(spark)
+    prepare(spark)
     files = spark.read.parquet(path)
     # One row per range: the ids of the ranges before it.
     lengths = files.select("range", F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda a, x: a + x).alias("n"))
