@@ -23,7 +23,7 @@ PRIME = (1 << 31) - 1
 BASES = (1_000_003_457 % PRIME, 725_843_261)  # two bases: spans agree by chance once in 2**62
 SPAN = 12  # bytes; a shorter text is one span
 KEPT = 64  # hashes in a fingerprint
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 18
 RANGE_BYTES = 32 << 20
 
 

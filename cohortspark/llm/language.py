@@ -24,7 +24,7 @@ BUCKETS = 1 << 15  # hashed trigrams
 TEXT_TRIGRAMS = 300  # a longer text counts as so many independent trigrams at most
 PRIOR_ROWS = 20.0  # rows by which a host's and a suffix's prior is smoothed
 LEAST_LETTERS = 3  # of a text whose language can be told
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 18
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True

@@ -25,7 +25,7 @@ from cohortspark.llm.tokens import word_encoder
 from cohortspark.llm.session import prepare
 
 CLASSES = 128  # lengths are rounded up to multiples of window / CLASSES for the histogram
-POOL_TOKENS = 4 << 20  # tokens packed together; bounds a task's memory
+POOL_TOKENS = 2 << 20  # tokens packed together; bounds a task's memory
 TASK_BYTES = 32 << 20  # least text bytes for a task, so that its last, partly filled sequences don't matter
 FULL = 0.99  # a sequence this full is closed
 

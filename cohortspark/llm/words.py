@@ -15,7 +15,7 @@ from cohortspark.llm.tokens import runs, text_buffers
 
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Texts are worked on in runs of about this size, which keeps the temporary arrays in the processor's cache.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 18
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
