@@ -39,7 +39,11 @@ def stratified_folds(df: DataFrame, key: str, label: str = "label", k: int = 3)
     """
     ordered = positions(df.select(label, key), [label, key], name="_pos")
     bounds = ordered.groupBy(label).agg(F.min("_pos").alias("_start"), F.count("*").alias("_n"))
-    r = F.col("_pos") - F.col("_start")
-    return ordered.join(bounds, label).select(
-        key, label, F.floor(r * k / F.col("_n")).cast("int").alias("fold")
+    # The first _more groups have _size + 1 rows, the others _size.
+    sized = ordered.join(bounds, label).select(
+        key, label, (F.col("_pos") - F.col("_start")).alias("_r"), F.expr(f"_n div {k}").alias("_size"), (F.col("_n") % k).alias("_more")
     )
+    fold = F.expr(
+        "if(_r < _more * (_size + 1), _r div (_size + 1), _more + (_r - _more * (_size + 1)) div greatest(_size, 1))"
+    )
+    return sized.select(key, label, fold.cast("int").alias("fold"))
