@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 # Distinct words whose ids a worker remembers before it starts afresh; bounds its memory to about 100 MB.
 CACHED_WORDS = 2_000_000
+# Words encoded at a time; their ids are Python objects until they are stored.
+LEARNED_WORDS = 20_000
 # Texts are worked on in runs of about this many bytes, so that temporary arrays stay small.
 RUN_BYTES = 16 << 20
 _SPACES = np.arange(256, dtype=np.uint8)
@@ -155,8 +157,8 @@ class WordEncoder:
         place = pc.fill_null(pc.index_in(distinct, value_set=self.known), -1).to_numpy(zero_copy_only=False).astype(np.int64)
         new = np.flatnonzero(place < 0)
         place[new] = len(self.known) + np.arange(len(new))
-        if len(new):
-            self._learn(distinct.take(pa.array(new)))
+        for k in range(0, len(new), LEARNED_WORDS):
+            self._learn(distinct.take(pa.array(new[k : k + LEARNED_WORDS])))
         at = place[coded.indices.to_numpy()]
         begin, size = self.ends[at], self.ends[at + 1] - self.ends[at]
         total = np.concatenate([[0], np.cumsum(size)])
