@@ -24,6 +24,7 @@ BUCKETS = 1 << 15  # hashed trigrams
 TEXT_TRIGRAMS = 300  # a longer text counts as so many independent trigrams at most
 PRIOR_ROWS = 20.0  # rows by which a host's and a suffix's prior is smoothed
 LEAST_LETTERS = 3  # of a text whose language can be told
+BROADCAST_NUMBERS = 4_000_000  # priors of up to so many numbers (32 MB) go to every task, more are joined by shuffles
 RUN_BYTES = 1 << 18
 
 _LETTER = np.zeros(256, bool)
@@ -158,6 +159,8 @@ def identify_languages(
         F.col("host").alias("_of_host"), F.array(*smoothed(columns, [F.col("wider")[i] for i in range(len(languages))])).alias(k_prior)
     ).checkpoint()
 
+    if priors.count() * (len(languages) + 8) <= BROADCAST_NUMBERS:  # a host's name takes about eight numbers' room
+        priors = F.broadcast(priors)
     joined = scored.join(priors, F.col(k_host) == F.col("_of_host"), "left")
     weight = F.zip_with(F.col(k_text), F.coalesce(F.col(k_prior), F.array(*[F.lit(float(x)) for x in everywhere])), lambda a, b: a * b)
     weight = F.when(reliability.isNotNull(), F.zip_with(weight, reliability, lambda a, b: a * b)).otherwise(weight)

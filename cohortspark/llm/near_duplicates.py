@@ -30,7 +30,7 @@ LONGEST_PREFIX = 12
 RECALL = 0.999
 BLOCK_TEXTS = 512  # texts of a pool compared with as many others by one task at a time
 COLUMNS = 4096  # shingles compared at a time; with BLOCK_TEXTS it bounds a task's memory
-BROADCAST_TEXTS = 300_000  # pools of up to so many texts (about 50 MB) are broadcast, larger ones are joined by shuffles
+BROADCAST_ROWS = 300_000  # tables of up to so many keys (about 50 MB) are broadcast, larger ones are joined by shuffles
 
 
 def prefix_length(threshold: float = THRESHOLD, trees: int = TREES, longest: int = LONGEST_PREFIX, recall: float = RECALL) -> int:
@@ -140,16 +140,17 @@ def similar_texts(docs: DataFrame, text: str = "text", threshold: float = THRESH
     length = prefix_length(threshold)
     signed = keyed.select("key", forest_prefixes(F.col("text"), length=length).alias("prefixes"))
     texts = signed.groupBy("key").agg(F.first("prefixes").alias("prefixes"), F.count("*").alias("copies")).checkpoint()
-    met = texts.select("key", F.explode("prefixes").alias("prefix"))
-    shared = met.groupBy("prefix").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    edges = met.join(shared, "prefix").where("key != low").select(F.col("key").alias("a"), F.col("low").alias("b")).distinct()
+    # Pools are found with 64-bit nodes. Texts that share a node by chance only share a pool and are compared too.
+    node = F.xxhash64("key").alias("node")
+    met = texts.select(node, F.explode("prefixes").alias("prefix"))
+    shared = met.groupBy("prefix").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").checkpoint()
+    edges = met.join(_small(shared), "prefix").where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b")).distinct()
     pools = connected_components(edges)
 
     sizes = pools.groupBy("root").agg(F.count("*").alias("size"))
-    members = pools.join(sizes, "root").join(texts.select(F.col("key").alias("node"), "copies"), "node")
-    members = members.select(F.col("node").alias("key"), F.col("root").alias("pool"), "size", "copies").checkpoint()
-    small = members.count() <= BROADCAST_TEXTS
-    bodies = keyed.join(F.broadcast(members) if small else members, "key").dropDuplicates(["key"])
+    members = pools.join(sizes, "root").join(texts.select(node, "key", "copies"), "node")
+    members = members.select("key", F.col("root").alias("pool"), "size", "copies").checkpoint()
+    bodies = keyed.join(_small(members), "key").dropDuplicates(["key"])
     # Block b of a pool meets every block x as the pair (least, greatest).
     blocks = F.ceil(F.col("size") / BLOCK_TEXTS).cast("int")
     mine = F.pmod(F.xxhash64("key"), blocks).cast("int")
@@ -192,7 +193,7 @@ def similar_texts(docs: DataFrame, text: str = "text", threshold: float = THRESH
 
 
 def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_TEXTS else df
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
 def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
