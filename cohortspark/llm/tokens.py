@@ -14,12 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Distinct words whose ids a worker remembers before it starts afresh; bounds its memory to about 100 MB.
-CACHED_WORDS = 2_000_000
+# Distinct words whose ids a worker remembers before it starts afresh. More of them hold memory and slow the search for new words.
+CACHED_WORDS = 500_000
 # Words encoded at a time; their ids are Python objects until they are stored.
 LEARNED_WORDS = 20_000
 # Texts are worked on in runs of about this many bytes, so that temporary arrays stay small.
-RUN_BYTES = 16 << 20
+RUN_BYTES = 2 << 20
 _SPACES = np.arange(256, dtype=np.uint8)
 _SPACES[[0x09, 0x0A, 0x0D]] = 0x20
 _LOWER = _SPACES.copy()
