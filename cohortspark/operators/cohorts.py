@@ -4,9 +4,8 @@ An event log has one row per recorded event (patient, code, description,
 date, value); the outcome table has one row per dead patient. One patient may
 own a large share of all events, so per-patient quantities are computed with
 aggregations (which combine map-side) and joined back, never with windows
-partitioned by patient over the raw rows. The joins back onto the events are
-left to adaptive execution, which broadcasts the per-patient side when its
-measured size allows and splits skewed partitions otherwise.
+partitioned by patient over the raw rows. The joins back onto the events deal
+each patient's events over several buckets, so no task gets all of them.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DOMAINS = ["DIAG", "LAB", "DRUG"]
+BUCKETS = 16  # parts into which a patient's events are dealt for a join; the patient's own row is repeated for each
 
 
 def clean_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -55,6 +55,18 @@ def event_rows(events: DataFrame) -> DataFrame:
     )
 
 
+def with_patient_rows(events: DataFrame, patients: DataFrame) -> DataFrame:
+    """Inner join of events with a table of one row per patient, on ``patient_id``.
+
+    The bucket is part of the join key, so the events of one patient spread over up to ``BUCKETS`` tasks. As the
+    key differs from that of the aggregation behind ``patients``, both sides are shuffled for the join alone,
+    and adaptive execution can split what is still too large.
+    """
+    dealt = events.withColumn("_bucket", F.pmod(F.xxhash64(*events.columns), F.lit(BUCKETS)).cast("int"))
+    repeated = patients.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(BUCKETS - 1))))
+    return dealt.join(repeated, ["patient_id", "_bucket"]).drop("_bucket")
+
+
 def alive_events(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Events of patients with no outcome row (the surviving cohort)."""
     return event_rows(events).join(outcomes.select("patient_id"), "patient_id", "left_anti")
@@ -62,7 +74,7 @@ def alive_events(events: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def dead_events(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Events of patients with an outcome row, with the death date attached."""
-    return event_rows(events).join(outcome_dates(outcomes), "patient_id", "inner")
+    return with_patient_rows(event_rows(events), outcome_dates(outcomes))
 
 
 def patient_cohorts(events: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -250,7 +262,7 @@ def index_dates(events: DataFrame, outcomes: DataFrame, prediction_days: int = 3
 
 def indexed_events(events: DataFrame, index: DataFrame) -> DataFrame:
     """Every event with its patient's label, index date and days before the index date."""
-    return events.join(index, "patient_id").select(
+    return with_patient_rows(events.select("patient_id", "event_id", "value", "time"), index).select(
         "patient_id",
         "event_id",
         "value",

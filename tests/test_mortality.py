@@ -98,3 +98,25 @@ def test_approximate_median_is_close(spark, sf001):
 def test_sample_text_round_trips(spark, odd):
     parsed = m.read_sparse_samples(spark, odd)
     assert parsed.where(F.col("value") <= 0).count() == 0
+
+
+def test_events_of_a_large_patient_spread_over_tasks(spark):
+    events = spark.range(4000).select(
+        F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(F.lit(1)).alias("patient_id"),
+        F.concat(F.lit("LAB"), F.col("id") % 50).alias("event_id"),
+        F.lit("a test").alias("event_description"),
+        F.date_add(F.lit(dt.date(2020, 1, 1)), (F.col("id") % 300).cast("int")).alias("time"),
+        F.lit(1.0).alias("value"),
+    )
+    outcomes = spark.createDataFrame([(1, dt.date(2021, 1, 1), 1)], "patient_id long, time date, label int")
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for joined in (co.dead_events(events, outcomes), co.windowed_events(events, outcomes)):
+            large = joined.where("patient_id = 1").groupBy(F.spark_partition_id()).count().collect()
+            assert sum(r["count"] for r in large) == 3600
+            assert len(large) >= 4 and max(r["count"] for r in large) < 1800
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
