@@ -157,6 +157,7 @@ def pack_documents(
                         yield from dealt(True)
         if pool:
             yield from dealt(True)
+        encoder.release()
 
     names = [key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]

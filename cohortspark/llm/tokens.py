@@ -96,6 +96,11 @@ class WordEncoder:
         self.ends = np.zeros(1 << 14, np.int64)  # ends[k]: end of word k - 1 in ids
         self.used = 0
 
+    def release(self) -> None:
+        """Give back the memory of the remembered words; the worker that holds them may go on with other jobs."""
+        self._forget()
+        pa.default_memory_pool().release_unused()
+
     def _ids(self, words: list[str]) -> list[list[int]]:
         """The ids of each word; plain words go straight to the tokenizer's merges, which is four times as fast."""
         merge, found, rest = self.tokenizer.model.tokenize, [], []
