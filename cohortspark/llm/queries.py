@@ -46,7 +46,10 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Eight shards of nearly equal bytes, with equal texts in one shard."""
+    """Eight shards of nearly equal bytes, with equal texts in one shard.
+
+    Only a text whose copies alone hold more than an eighth of all bytes is spread over several shards.
+    """
     docs = documents(spark, root).select("doc_id", "text")
     body = F.coalesce("text", F.lit(""))
     size = F.octet_length(body) + 1

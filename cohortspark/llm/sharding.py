@@ -2,12 +2,13 @@
 
 Records are ordered by a key. A sample drawn in proportion to size gives quantile boundaries, which cut the
 key space into ranges of about equal weight; a full pass then measures each range, and ranges above the fair
-size are cut again. Ranges, not records, are dealt out to the shards.
+size are cut again, with a range of its own for each heavy key. Ranges, not records, are dealt out to the shards.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from cohortspark.llm.session import prepare
 
 # Expected number of sampled keys for each range; the driver holds ranges x SAMPLES_PER_RANGE longs.
 SAMPLES_PER_RANGE = 40
+LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1  # keys; a null key counts as the lowest
 
 
 def _in_range(key: Column, splitters: np.ndarray) -> Column:
@@ -67,14 +69,15 @@ def shard_records(
 ) -> DataFrame:
     """Add ``shard`` (0 to shards - 1) and ``slot`` (gapless from 0 in each shard) to every record.
 
-    The shards' total sizes are nearly equal. Records of one key stay together unless they alone outweigh
-    a quarter of a shard; such a range is subdivided by ``spread`` (default: a hash of the whole record).
-    Null keys count as one key, null sizes as 0. The driver sees one row per range.
+    Records of one key share a shard, and the shards' total sizes are as nearly equal as whole keys allow. Only a
+    key that alone outweighs a shard's fair share is spread over several, by ``spread`` (default: a hash of the
+    whole record). Null keys count as one key, null sizes as 0. The driver sees a few rows per range.
     """
     spark = df.sparkSession
     prepare(spark)
     wanted = shards * ranges_per_shard
-    keyed = df.withColumn("_key", key.cast("long")).withColumn("_size", F.coalesce(size.cast("long"), F.lit(0)))
+    whole = F.coalesce(key.cast("long"), F.lit(LOWEST))
+    keyed = df.withColumn("_key", whole).withColumn("_size", F.coalesce(size.cast("long"), F.lit(0)))
     splitters = sampled_splitters(keyed, F.col("_key"), F.col("_size"), wanted)
     spread = F.xxhash64(*all_of(df)) if spread is None else spread
 
@@ -83,15 +86,25 @@ def shard_records(
         sizes = ranged.groupBy("_range").agg(F.sum("_size").alias("size"), F.min("_key").alias("low"), F.max("_key").alias("high"))
         return ranged, sizes.toPandas().astype({"size": "int64"})
 
+    def oversized():
+        over = found[(found["size"] > 3 * fair) & (found["low"] != found["high"])]
+        return over, ranged.where(F.col("_range").isin([int(x) for x in over["_range"]]))
+
     ranged, found = ranges_of(splitters)
-    fair = max(1, int(found["size"].sum()) // wanted)
-    over = found[(found["size"] > 3 * fair) & (found["low"] != found["high"])]
+    total = int(found["size"].sum())
+    fair = max(1, total // wanted)
+    over, rows = oversized()
+    if len(over):  # a key above the fair size gets a range of its own, from the key to the next one
+        heavy = rows.groupBy("_key").agg(F.sum("_size").alias("size")).where(F.col("size") > fair).select("_key").toPandas()["_key"]
+        own = [cut for k in heavy for cut in (int(k), int(k) + 1) if cut <= HIGHEST]
+        splitters = np.union1d(splitters, np.array(own, np.int64))
+        ranged, found = ranges_of(splitters)
+        over, rows = oversized()
     if len(over):  # an unlucky sample: cut those ranges again by their own quantiles
-        rows = ranged.where(F.col("_range").isin([int(x) for x in over["_range"]]))
         finer = sampled_splitters(rows, F.col("_key"), F.col("_size"), 4 * int(over["size"].sum()) // fair + 2)
         splitters = np.union1d(splitters, finer)
         found = ranges_of(splitters)[1]
-    # Keys that outweigh a quarter of a shard are cut into parts of about the fair size.
+    # The rows of a large range are numbered in parts of about the fair size, so that no task has to sort them all.
     most = ranges_per_shard * fair // 4
     parts = {int(r): int(s // fair) + 1 for r, s in zip(found["_range"], found["size"]) if s > most}
     cut = F.lit(1)
@@ -99,14 +112,20 @@ def shard_records(
         cut = F.when(F.col("_range") == number, n).otherwise(cut)
     placed = keyed.withColumn("_range", _in_range(F.col("_key"), splitters)).withColumn("_part", F.pmod(spread, cut).cast("int"))
 
-    counts = placed.groupBy("_range", "_part").agg(F.sum("_size").alias("size"), F.count("*").alias("rows")).collect()
-    load, filled, rows = [(0, s) for s in range(shards)], [0] * shards, []
-    for r in sorted(counts, key=lambda r: (-r["size"], r["_range"], r["_part"])):  # largest first, to the emptiest
-        total, shard = heapq.heappop(load)
-        rows.append((r["_range"], r["_part"], shard, filled[shard]))
-        filled[shard] += r["rows"]
-        heapq.heappush(load, (total + r["size"], shard))
-    deal = spark.createDataFrame(rows, "_range int, _part int, shard int, _before long")
+    # All parts of a range go to one shard, but for a single key that no shard can hold.
+    torn = {int(r) for r in found[(found["size"] * shards > total) & (found["low"] == found["high"])]["_range"]}
+    pieces = defaultdict(list)
+    for r in placed.groupBy("_range", "_part").agg(F.sum("_size").alias("size"), F.count("*").alias("rows")).collect():
+        pieces[r["_range"], r["_part"] if r["_range"] in torn else 0].append(r)
+    weight = {place: sum(r["size"] for r in piece) for place, piece in pieces.items()}
+    load, filled, dealt = [(0, s) for s in range(shards)], [0] * shards, []
+    for place in sorted(pieces, key=lambda place: (-weight[place], place)):  # largest first, to the emptiest
+        held, shard = heapq.heappop(load)
+        for r in sorted(pieces[place], key=lambda r: r["_part"]):
+            dealt.append((r["_range"], r["_part"], shard, filled[shard]))
+            filled[shard] += r["rows"]
+        heapq.heappush(load, (held + weight[place], shard))
+    deal = spark.createDataFrame(dealt, "_range int, _part int, shard int, _before long")
     order = Window.partitionBy("_range", "_part").orderBy("_key", spread, *[F.col(f"`{c}`") for c, t in df.dtypes if t in ("bigint", "int", "string")])
     slotted = placed.withColumn("_row", F.row_number().over(order))
     return slotted.join(F.broadcast(deal), ["_range", "_part"]).select(

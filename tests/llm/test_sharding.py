@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortspark.llm.sharding import sampled_splitters, shard_records
@@ -34,6 +35,18 @@ def test_a_key_with_a_third_of_all_rows_is_subdivided(spark):
     assert len(rows) == 9000 and max(sizes) < 1.05 * min(sizes)
 
 
+@pytest.mark.parametrize("every", [20, 3])
+def test_only_a_key_that_outweighs_a_shard_is_spread(spark, every):
+    name = F.when(F.col("id") % every == 0, 2500).otherwise(F.floor(F.col("id") / 4)).alias("name")
+    df = spark.range(20000).select("id", name, F.lit(5).alias("size"))
+    rows, sizes = dealt(shard_records(df, F.col("name"), F.col("size"), 8), 8)
+    assert len(rows) == 20000 and max(sizes) < 1.05 * min(sizes)
+    shards = defaultdict(set)
+    for r in rows:
+        shards[r["name"]].add(r["shard"])
+    assert [n for n, s in shards.items() if len(s) > 1] == ([2500] if every == 3 else [])
+
+
 def test_odd_and_missing_records(odd_docs, no_docs):
     size = F.octet_length("text")
     out = shard_records(odd_docs, F.xxhash64("text"), size, 3).withColumn("size", size)
