@@ -31,7 +31,7 @@ PATTERNS = {
 KINDS = [*PATTERNS, "secret", "number"]
 # Candidates of the labelers: codes of letters and digits from 20 characters on, and bare numbers of 9 to 19 digits.
 CANDIDATES = {
-    "secret": r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,200}+(?![A-Za-z0-9_-])",
+    "secret": r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+(?![A-Za-z0-9_-])",
     "number": r"(?<![0-9.+-])[0-9]{9,19}+(?![0-9.-])",
 }
 TELLING_WORDS = {

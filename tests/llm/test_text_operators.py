@@ -174,6 +174,14 @@ def test_secrets_are_learned_and_redacted(spark):
     assert out[80] == "é mail [email][email], x@y and [email]."
 
 
+def test_secrets_of_any_length_are_redacted(spark):
+    # Made-up session tokens.
+    code = "".join(hashlib.sha256(bytes([k])).hexdigest() for k in range(160))
+    rows = [f'x token = "{code[:n]}" y' for n in (40, 200, 201, 1000, 10000)] * 10 + ["Donaudampfschifffahrtsgesellschaft is long"] * 40
+    out = [r[0] for r in personal_data.redact(spark.createDataFrame([(t,) for t in rows], "text string")).collect()]
+    assert out == ['x token = "[secret]" y'] * 50 + rows[50:]
+
+
 def test_reliable_labelers_decide():
     counts = {(1, 1, 0): 50, (-1, -1, 0): 100, (1, -1, 0): 5, (0, 0, 0): 10}
     posterior = personal_data.label_patterns(counts)
