@@ -2,7 +2,7 @@
 
 Four kinds of evidence are multiplied, each as a probability for every language:
 
-- the text: byte trigram frequencies, learned from a bounded sample of rows with a declared language
+- the text: byte trigram frequencies, learned from a bounded sample of the rows that declare each language
 - the language that the markup or the record declares, as reliable as it proves to be over all rows
 - the host's usual languages, smoothed towards those of its domain suffix, and these towards all rows'
 """
@@ -19,7 +19,8 @@ from cohortspark.llm.tokens import runs, text_buffers
 from cohortspark.llm.words import grouped
 from cohortspark.llm.session import prepare
 
-SAMPLE_ROWS = 20_000  # labelled rows for the text model, over all languages together, in expectation
+LANGUAGE_ROWS = 5_000  # labelled rows of each language for the text model, in expectation; all of a rarer language
+DRAWS = 1 << 30
 BUCKETS = 1 << 15  # hashed trigrams
 TEXT_TRIGRAMS = 300  # a longer text counts as so many independent trigrams at most
 PRIOR_ROWS = 20.0  # rows by which a host's and a suffix's prior is smoothed
@@ -79,14 +80,16 @@ class TextModel:
         return grouped(np.concatenate(values), np.concatenate(sizes), pa.float64())
 
 
-def train_text_model(df: DataFrame, text: Column, language: Column, rows: int = SAMPLE_ROWS) -> TextModel | None:
-    """Count trigrams over a sample of about ``rows`` rows whose ``language`` is not null; None without any."""
+def train_text_model(df: DataFrame, text: Column, language: Column, rows: int = LANGUAGE_ROWS) -> TextModel | None:
+    """Count trigrams over about ``rows`` rows of each ``language`` that is declared, or all it has; None without any.
+
+    Each language is sampled by itself, so that a rare one is known however many rows the others have.
+    """
+    draw = F.pmod(F.xxhash64("text"), F.lit(DRAWS))
     labelled = df.select(text.alias("text"), language.alias("language")).where("language is not null and text is not null")
-    total = labelled.select("language").count()
-    if not total:
-        return None
-    share = min(1.0, rows / total)
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    # The lowest draw always counts: equal texts share theirs, so a language of few distinct texts could miss them all.
+    limits = labelled.groupBy("language").agg(F.greatest(F.min(draw), F.lit(rows * DRAWS) / F.count("*")).alias("limit"))
+    drawn = labelled.join(F.broadcast(limits), "language").where(draw <= F.col("limit")).select("text", "language")
 
     def counted(batches):
         for batch in batches:
@@ -136,7 +139,7 @@ def identify_languages(
     # Expected rows of each language by host and declared code. The result has a row for each such pair.
     told = scored.where(F.size(k_text) > 0)
     sums = [F.sum(F.col(k_text)[i]).alias(f"n{i}") for i in range(len(languages))]
-    seen = told.groupBy(F.col(k_host).alias("host"), F.col(k_code).alias("code")).agg(*sums).checkpoint()
+    seen = told.groupBy(F.col(k_host).alias("host"), F.col(k_code).alias("code")).agg(*sums, F.count("*").alias("rows")).checkpoint()
     columns = [f"n{i}" for i in range(len(languages))]
     added = [F.sum(c).alias(c) for c in columns]
 
@@ -144,26 +147,24 @@ def identify_languages(
     codes = {r["code"]: np.array([r[c] for c in columns]) for r in seen.where(F.col("code").isin(languages)).groupBy("code").agg(*added).collect()}
     table = np.stack([codes.get(name, np.zeros(len(languages))) for name in languages]) + np.eye(len(languages)) + 0.1
     table /= table.sum(axis=0)
-    reliability = F.lit(None)
-    for name, row in zip(languages, table):
-        reliability = F.when(F.col(k_code) == name, F.array(*[F.lit(float(x)) for x in row])).otherwise(reliability)
+    k_of, k_reliable = unused(df, "_of_code"), unused(df, "_reliable")
+    reliable = spark.createDataFrame([(name, row.tolist()) for name, row in zip(languages, table)], f"{k_of} string, {k_reliable} array<double>")
 
     suffix = F.when(F.col("host").contains("."), F.substring_index("host", ".", -1)).otherwise(F.lit(""))
-    hosts = seen.groupBy("host").agg(*added).withColumn("suffix", suffix)
+    hosts = seen.groupBy("host").agg(*added, F.sum("rows").alias("rows")).withColumn("suffix", suffix)
     everywhere = np.array(hosts.agg(*added).head() or [0.0] * len(languages), float)
     everywhere = (everywhere + 1) / (everywhere.sum() + len(languages))
-    smoothed = lambda own, parent: [((F.col(c) + PRIOR_ROWS * p) / (sum((F.col(x) for x in own), F.lit(0.0)) + PRIOR_ROWS)) for c, p in zip(own, parent)]
-    wide = hosts.groupBy("suffix").agg(*added)
-    suffixes = wide.select("suffix", F.array(*smoothed(columns, [F.lit(float(x)) for x in everywhere])).alias("wider"))
-    priors = hosts.join(suffixes, "suffix").select(
-        F.col("host").alias("_of_host"), F.array(*smoothed(columns, [F.col("wider")[i] for i in range(len(languages))])).alias(k_prior)
-    ).checkpoint()
+    overall = F.array(*[F.lit(float(x)) for x in everywhere])
+    smoothed = lambda parent: F.zip_with(F.array(*columns), parent, lambda n, p: (n + PRIOR_ROWS * p) / (F.col("rows") + PRIOR_ROWS))
+    wide = hosts.groupBy("suffix").agg(*added, F.sum("rows").alias("rows"))
+    suffixes = wide.select("suffix", smoothed(overall).alias("wider"))
+    priors = hosts.join(suffixes, "suffix").select(F.col("host").alias("_of_host"), smoothed(F.col("wider")).alias(k_prior)).checkpoint()
 
     if priors.count() * (len(languages) + 8) <= BROADCAST_NUMBERS:  # a host's name takes about eight numbers' room
         priors = F.broadcast(priors)
-    joined = scored.join(priors, F.col(k_host) == F.col("_of_host"), "left")
-    weight = F.zip_with(F.col(k_text), F.coalesce(F.col(k_prior), F.array(*[F.lit(float(x)) for x in everywhere])), lambda a, b: a * b)
-    weight = F.when(reliability.isNotNull(), F.zip_with(weight, reliability, lambda a, b: a * b)).otherwise(weight)
+    joined = scored.join(priors, F.col(k_host) == F.col("_of_host"), "left").join(F.broadcast(reliable), F.col(k_code) == F.col(k_of), "left")
+    weight = F.zip_with(F.col(k_text), F.coalesce(F.col(k_prior), overall), lambda a, b: a * b)
+    weight = F.when(F.col(k_reliable).isNotNull(), F.zip_with(weight, F.col(k_reliable), lambda a, b: a * b)).otherwise(weight)
     spelled = F.array(*[F.lit(x) for x in languages])
     k_best, k_sum = unused(df, "_best"), unused(df, "_sum")
     ranked = lambda values: F.array_max(F.zip_with(values, spelled, lambda p, name: F.struct(p.alias("p"), name.alias("name"))))

@@ -128,6 +128,19 @@ def test_languages_are_told_by_all_evidence(spark, no_docs, odd_docs):
     assert language.identify_languages(no_docs, F.col("text"), F.col("lang"), F.col("source")).count() == 0
 
 
+def test_a_rare_language_is_known_among_many_rows(spark):
+    rng = np.random.default_rng(7)
+    parts = {"en": ["the", "ing", "and", "wh", "ou"], "fr": ["que", "eau", "les", "oi", "é"], "fi": ["kää", "yö", "ssa", "lla", "uo"]}
+    text = lambda code: " ".join("".join(rng.choice(parts[code], 3)) for _ in range(8))
+    rows = [(code, text(code)) for code in ("en", "fr") for _ in range(15000)] + [("fi", text("fi"))] * 2
+    df = spark.createDataFrame(rows, "declared string, text string")
+    found = language.identify_languages(df, F.col("text"), F.col("declared"), F.lit(None).cast("string"))
+    wrong = found.where("language is distinct from declared or text_language is distinct from declared")
+    assert found.count() == len(rows) and wrong.count() == 0
+    few = language.train_text_model(df, F.col("text"), F.col("declared"), 10)
+    assert few.languages == ["en", "fi", "fr"]
+
+
 def test_declared_language_of_a_page(spark):
     df = spark.createDataFrame([('<html class="a" lang="FR-ca">',), ("<p lang=de>",), (None,)], "html string")
     assert [r[0] for r in df.select(language.declared_language(F.col("html"))).collect()] == ["fr", None, None]
