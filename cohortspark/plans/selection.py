@@ -87,7 +87,7 @@ GRIDS: dict[str, tuple[Callable, list[dict]]] = {
     "nu_svm": (cf.nu_svm, [{"nu": n} for n in (0.3, 0.5)]),
 }
 
-# Full search spaces, for offline tuning runs: thousands of fits.
+# Wider search spaces, for offline tuning runs: 212 settings, 636 fits with three folds.
 FULL_GRIDS: dict[str, tuple[Callable, list[dict]]] = {
     "logistic": (cf.logistic_regression, [{"C": 10.0 ** e} for e in range(-4, 6)]),
     "tree": (
