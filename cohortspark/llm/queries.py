@@ -6,6 +6,7 @@ Each function takes the session and the folder and returns one row per document
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from cohortspark.llm import (
     fingerprints,
     language,
     licenses,
+    manifest,
     near_duplicates,
     packing,
     personal_data,
@@ -152,3 +154,22 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
         spelled(places["label"]).alias("base_labels"), spelled(F.concat(places["label"], notices["label"])).alias("labels"),
         F.when(F.size(places) > 0, 1.0).otherwise(F.coalesce(F.array_max(notices["score"]), F.lit(0.0))).alias("score"),
     )
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Check every document against the manifest of all documents, a third of them after a change.
+
+    The change lower-cases A to Z in texts whose id has a CRC-32 divisible by 3. A document is verified if its version
+    of the tree still has the manifest's root.
+    """
+    names = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = documents(spark, root).select(*names)
+    leaf = manifest.digest(*map(F.col, names))
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    now = F.when(changed, manifest.digest(*map(F.col, names[:-1]), lowered)).otherwise(leaf)
+    found = manifest.record_versions(docs, F.col("lang"), F.col("doc_id"), leaf, now)
+    folded = F.element_at("copied", -1)
+    return found.select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", folded.alias("folded_root"), (folded == F.col("root")).alias("verified")
+    )

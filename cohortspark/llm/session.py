@@ -6,13 +6,19 @@ from pyspark.sql import SparkSession
 
 from cohortspark.session import ship_library
 
-# Rows handed to Python at a time. Spark's default of 10,000 suits narrow rows; with texts it fills memory.
-BATCH_ROWS = 2_000
-_SETTING, _DEFAULT = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000"
+# Rows and bytes handed to Python at a time. Spark's default of 10,000 rows suits narrow rows; with texts it fills memory.
+BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": ("10000", "2000"),
+    "spark.sql.execution.arrow.maxBytesPerBatch": (None, "16m"),
+}
 
 
 def prepare(spark: SparkSession) -> None:
-    """Ship the library to the executors, and lower the batch size unless the session sets its own."""
+    """Ship the library to the executors, and bound the batches handed to Python where the session doesn't.
+
+    The session keeps these settings: plans are run after the operator that made them has returned.
+    """
     ship_library(spark)
-    if spark.conf.get(_SETTING, _DEFAULT) == _DEFAULT:
-        spark.conf.set(_SETTING, str(BATCH_ROWS))
+    for setting, (default, bound) in BATCHES.items():
+        if spark.conf.get(setting, None) in (None, default, "-1", str((1 << 63) - 1)):
+            spark.conf.set(setting, bound)
