@@ -20,11 +20,12 @@ from cohortspark.llm import (
     near_duplicates,
     packing,
     personal_data,
+    prefix_trie,
     sharding,
     token_counts,
     token_files,
 )
-from cohortspark.sources.outputs import job_dir
+from cohortspark.sources.outputs import job_dir, write_table
 from cohortspark.sources.tables import table_path
 
 END_ID = 2
@@ -173,3 +174,20 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         F.col("key").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", folded.alias("folded_root"), (folded == F.col("root")).alias("verified")
     )
+
+
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """The prefix trie of conversations that branch off a common one.
+
+    Every hundredth conversation is a trunk: up to five of its first turns replace those of the hundred ids from its own on.
+    """
+    stored = spark.read.parquet(table_path(root, "conversations"))
+    own = prefix_trie.turn_paths(stored, F.col("conv_id"), [F.col("turn")], F.col("role"), F.col("text"))
+    own = write_table(own, job_dir(spark, "conversation_prefixes/turns", root))
+    trunks = own.where("conv_id % 100 = 0").select(F.col("conv_id").alias("trunk"), F.slice("turns", 1, 5).alias("head"))
+    taken = (F.crc32(F.col("conv_id").cast("string")) % 6).cast("int")
+    head = F.slice(F.coalesce("head", F.slice("turns", 1, 0)), F.lit(1), taken)
+    branched = own.withColumn("trunk", F.col("conv_id") - F.col("conv_id") % 100).join(trunks, "trunk", "left")
+    turns = F.concat(head, F.slice("turns", taken + 1, F.size("turns")))
+    trie = prefix_trie.prefix_trie(branched.select("conv_id", turns.alias("turns")), job_dir(spark, "conversation_prefixes/trie", root))
+    return trie.withColumnRenamed("saved", "saved_tokens")
