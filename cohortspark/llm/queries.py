@@ -19,6 +19,7 @@ from cohortspark.llm import (
     manifest,
     near_duplicates,
     packing,
+    pages,
     personal_data,
     prefix_trie,
     sharding,
@@ -132,9 +133,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def page_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every web page, from its text, its html tag, its host and the host's domain suffix."""
-    pages = spark.read.parquet(table_path(root, "pages")).select("page_id", "url", "html")
+    stored = spark.read.parquet(table_path(root, "pages")).select("page_id", "url", "html")
     text = F.regexp_replace("html", "<[^>]*+>", " ")
-    found = language.identify_languages(pages, text, language.declared_language(F.col("html")), F.col("url"))
+    found = language.identify_languages(stored, text, language.declared_language(F.col("html")), F.col("url"))
     return found.select("page_id", "language", "confidence", "text_language")
 
 
@@ -191,3 +192,9 @@ def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
     turns = F.concat(head, F.slice("turns", taken + 1, F.size("turns")))
     trie = prefix_trie.prefix_trie(branched.select("conv_id", turns.alias("turns")), job_dir(spark, "conversation_prefixes/trie", root))
     return trie.withColumnRenamed("saved", "saved_tokens")
+
+
+def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    stored = spark.read.parquet(table_path(root, "pages"))
+    return pages.extract_main_text(stored).withColumn("n_chars", F.length("text").cast("long"))
