@@ -9,6 +9,8 @@ estimates how reliable each labeler is, and its posteriors train the classifier
 from __future__ import annotations
 
 import math
+import operator
+from collections.abc import Callable
 from functools import partial
 from itertools import product
 
@@ -38,27 +40,57 @@ TELLING_WORDS = {
     "secret": "token|key|secret|password|passwd|pwd|auth|bearer|credential|apikey",
     "number": "card|account|iban|phone|tel|call|fax|mobile|ssn|passport|customer|member",
 }
+PART = 1000  # code points of the parts from which redacted texts are put together
 NEARBY = 24  # characters before a candidate that the labelers see
 _SPAN = "array<struct<begin:int,kind:int,end:int,text:string,before:string,after:string>>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` mentions it or for how many elements."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Merge each number with all before it (say, into running sums), in about log2(n) passes over the array."""
+
+    def passes(v: Column) -> Column:
+        last = F.length(F.bin(F.size(v).cast("long") - 1)) - 1
+        steps = F.when(F.size(v) > 1, F.sequence(F.lit(0), last)).otherwise(F.expr("cast(array() as array<int>)"))
+        back = lambda k: F.call_function("shiftleft", F.lit(1), k)
+        return F.aggregate(steps, v, lambda a, k: F.transform(a, lambda x, i: F.coalesce(merge(x, F.get(a, i - back(k))), x)))
+
+    return _bound(values, passes)
+
+
 def _found(text: Column, matches: Column, pattern: str, kind: str) -> Column:
     """Places of the matches: the text is split at them, and the lengths of the pieces add up."""
-    pieces = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {_SPAN})").alias("spans"))
-
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["piece"])
-        end = begin + F.length(pair["match"])
-        span = F.struct(
-            begin.alias("begin"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), pair["match"].alias("text"),
-            F.right(pair["piece"], F.lit(NEARBY)).alias("before"), F.substring(pair["next"], 1, 2).alias("after"),
+
+    def spans(split: Column) -> Column:
+        pieces, found = split["pieces"], split["matches"]
+        lengths = F.zip_with(pieces, found, lambda piece, match: F.length(piece) + F.coalesce(F.length(match), F.lit(0)))
+        span = lambda ends: lambda match, i: F.struct(
+            (F.get(ends, i) - F.length(match)).alias("begin"), F.lit(KINDS.index(kind)).alias("kind"), F.get(ends, i).alias("end"), match.alias("text"),
+            F.right(F.get(pieces, i), F.lit(NEARBY)).alias("before"), F.substring(F.get(pieces, i + 1), 1, 2).alias("after"),
         )
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        return _bound(_running(lengths, operator.add), lambda ends: F.transform(found, span(ends)))
 
-    pairs = F.transform(matches, lambda m, i: F.struct(m.alias("match"), F.get(pieces, i).alias("piece"), F.get(pieces, i + 1).alias("next")))
-    spans = F.aggregate(pairs, start, step, lambda state: state["spans"])
-    return F.when(F.size(matches) > 0, spans).otherwise(F.expr(f"cast(array() as {_SPAN})"))
+    split = F.struct(F.split(text, pattern, -1).alias("pieces"), matches.alias("matches"))
+    return F.when(F.size(matches) > 0, _bound(split, spans)).otherwise(F.expr(f"cast(array() as {_SPAN})"))
+
+
+def _apart(certain: Column, added: Column) -> Column:
+    """All certain spans and the added ones that overlap none of them, in order."""
+    exact = lambda s: s["kind"] < len(PATTERNS)
+
+    def chosen(spans: Column) -> Column:
+        ends = _running(F.transform(spans, lambda s: F.when(exact(s), s["end"]).otherwise(-1)), F.greatest)
+        begins = _running(F.transform(F.reverse(spans), lambda s: F.when(exact(s), s["begin"]).otherwise((1 << 31) - 1)), F.least)
+        clear = lambda near: lambda s, i: exact(s) | (
+            (F.get(near["ends"], i) <= s["begin"]) & (F.get(near["begins"], F.size(near["begins"]) - 1 - i) >= s["end"])
+        )
+        return _bound(F.struct(ends.alias("ends"), begins.alias("begins")), lambda near: F.filter(spans, clear(near)))
+
+    return F.when(F.size(added) == 0, F.array_sort(certain)).otherwise(_bound(F.array_sort(F.concat(certain, added)), chosen))
 
 
 def _valid(kind: str, span: Column) -> Column:
@@ -195,10 +227,9 @@ def find_personal_data(df: DataFrame, text: str = "text", name: str = "personal_
     k_certain, k_added = unused(both, "_certain"), unused(both, "_added")
     gathered = both.select(*all_of(df), certain.alias(k_certain), added.alias(k_added))
     # What an exact pattern covers isn't reported again.
-    fresh = F.filter(k_added, lambda a: ~F.exists(k_certain, lambda c: (a["begin"] < c["end"]) & (c["begin"] < a["end"])))
     kind_names = F.array(*[F.lit(k) for k in KINDS])
     spans = F.transform(
-        F.array_sort(F.concat(F.col(k_certain), fresh)),
+        _apart(F.col(k_certain), F.col(k_added)),
         lambda s: F.struct(s["begin"].alias("begin"), s["end"].alias("end"), F.get(kind_names, s["kind"]).alias("kind"), s["text"].alias("text")),
     )
     return gathered.select(*all_of(df), spans.alias(name))
@@ -214,10 +245,23 @@ def redact(df: DataFrame, text: str = "text") -> DataFrame:
     name = unused(df, "_personal")
     found = find_personal_data(df, text, name)
     body = F.col(f"`{text}`")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    step = lambda state, s: F.when(
-        s["begin"] >= state["at"],
-        F.struct(s["end"].alias("at"), F.concat(state["out"], body.substr(state["at"] + 1, s["begin"] - state["at"]), F.lit("["), s["kind"], F.lit("]")).alias("out")),
-    ).otherwise(F.struct(F.greatest(state["at"], s["end"]).alias("at"), state["out"].alias("out")))
-    clean = F.aggregate(name, start, step, lambda state: F.concat(state["out"], body.substr(state["at"] + 1, F.length(body))))
-    return found.withColumn(text, F.when(F.size(name) > 0, clean).otherwise(body)).select(*all_of(df))
+    # Cutting at a place takes time in proportion to it, so pieces are cut from parts of a fixed length.
+    parts = F.regexp_extract_all(body, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0))
+
+    def between(parts: Column, begin: Column, end: Column) -> Column:
+        first = F.floor(begin / PART).cast("int")
+        near = F.array_join(F.slice(parts, first + 1, F.floor(end / PART).cast("int") - first + 1), "")
+        return near.substr(begin - first * PART + 1, end - begin)
+
+    def clean(known: Column) -> Column:
+        spans, ends, parts = known["spans"], known["ends"], known["parts"]
+        before = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+        marked = F.transform(
+            spans,
+            lambda s, i: F.when(s["begin"] >= before(i), F.concat(between(parts, before(i), s["begin"]), F.lit("["), s["kind"], F.lit("]"))).otherwise(""),
+        )
+        return F.concat(F.array_join(marked, ""), between(parts, F.get(ends, F.size(ends) - 1), known["length"]))
+
+    ends = _running(F.transform(name, lambda s: s["end"]), F.greatest)
+    known = F.struct(F.col(name).alias("spans"), ends.alias("ends"), parts.alias("parts"), F.length(body).alias("length"))
+    return found.withColumn(text, F.when(F.size(name) > 0, _bound(known, clean)).otherwise(body)).select(*all_of(df))

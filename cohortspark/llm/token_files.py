@@ -51,14 +51,20 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ids = np.asarray(ids, np.uint64)
     n = len(ids)
     wide = ids >> np.uint64(60) > 0
+    # The bits of each id and, by doubling, the most among the next 1, 2, 4, ... ids; after the end there are none.
+    bits = np.zeros(n + 60, np.uint8)
+    for width in range(int(ids.max(initial=0)).bit_length()):
+        bits[:n] += ids >> np.uint64(width) > 0
+    widest = {1: bits}
+    for k in (1, 2, 4, 8, 16):
+        widest[2 * k] = np.maximum(widest[k], np.append(widest[k][k:], np.zeros(k, np.uint8)))
     choice = np.full(n, ESCAPE, np.int64)
-    where = np.arange(n)
     for selector in range(len(COUNTS) - 1, -1, -1):  # the last that fits packs most
-        blocked = np.where(ids >> np.uint64(WIDTHS[selector]) > 0, where, n)
-        clear = np.minimum.accumulate(blocked[::-1])[::-1] - where  # ids from here on that are narrow enough
-        choice[(clear >= np.minimum(COUNTS[selector], n - where)) & (clear > 0)] = selector
+        count = int(COUNTS[selector])
+        part = 1 << (count.bit_length() - 1)
+        choice[np.maximum(widest[part][:n], widest[part][count - part : count - part + n]) <= WIDTHS[selector]] = selector
     step = np.where(choice == ESCAPE, 1, COUNTS[np.minimum(choice, len(COUNTS) - 1)])
-    follow, starts, at = (where + step).tolist(), [], 0
+    follow, starts, at = (np.arange(n) + step).tolist(), [], 0
     while at < n:
         starts.append(at)
         at = follow[at]
@@ -68,8 +74,10 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     padded = np.concatenate([ids, np.zeros(60, np.uint64)])
     for selector in np.unique(selectors[selectors != ESCAPE]):
         mine = np.flatnonzero(selectors == selector)
+        held, first = words[mine], starts[mine]
         for k in range(COUNTS[selector]):
-            words[mine] |= padded[starts[mine] + k] << np.uint64(k * WIDTHS[selector])
+            held |= padded[first + k] << np.uint64(k * WIDTHS[selector])
+        words[mine] = held
     escaped = np.flatnonzero(selectors == ESCAPE)
     words[escaped] |= np.arange(len(escaped), dtype=np.uint64)
     return words, starts[::BLOCK_WORDS], ids[wide]

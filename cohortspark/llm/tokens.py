@@ -9,13 +9,14 @@ from __future__ import annotations
 import functools
 import os
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Distinct words whose ids a worker remembers before it starts afresh. More of them hold memory and slow the search for new words.
-CACHED_WORDS = 500_000
+# Distinct words whose ids a worker remembers before it starts afresh; they take about 60 bytes each.
+CACHED_WORDS = 1_000_000
 # Words encoded at a time; their ids are Python objects until they are stored.
 LEARNED_WORDS = 20_000
 # Texts are worked on in runs of about this many bytes, so that temporary arrays stay small.
@@ -43,6 +44,24 @@ def _byte_characters() -> dict[int, int]:
 
 _BYTES = _byte_characters()
 
+_FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+_MIX = np.uint64(0xD6E8FEB86659FD93)
+
+
+@functools.lru_cache(maxsize=1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of the factor and of its inverse, modulo 2**64."""
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(n - 1, f, np.uint64))) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes between consecutive bounds."""
+    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    spans = np.diff(sums[bounds]) * down[bounds[:-1]] * _MIX
+    return (spans ^ (spans >> np.uint64(31))) * _MIX
+
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the n + 1 offsets of its rows; null counts as empty."""
@@ -69,6 +88,11 @@ def runs(offsets: np.ndarray, most_bytes: int = RUN_BYTES) -> list[tuple[int, in
     return out
 
 
+def _with_room(values: np.ndarray, n: int) -> np.ndarray:
+    """The values in an array for at least ``n``."""
+    return values if n <= len(values) else np.concatenate([values, np.zeros(max(n, 2 * len(values)) - len(values), values.dtype)])
+
+
 @functools.lru_cache(maxsize=4)
 def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
@@ -91,10 +115,13 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known = pa.array([], pa.large_string())
-        self.ids = np.zeros(1 << 16, np.uint32)
+        self.hashes = np.zeros(0, np.uint64)  # of the known words, ascending
+        self.places = np.zeros(0, np.int32)  # the number of the word with each hash
+        self.letters, self.letters_used = np.zeros(1 << 16, np.uint8), 0
+        self.spelled = np.zeros(1 << 14, np.int64)  # spelled[k]: end of word k - 1 in letters
+        self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
         self.ends = np.zeros(1 << 14, np.int64)  # ends[k]: end of word k - 1 in ids
-        self.used = 0
+        self.count = 0
 
     def release(self) -> None:
         """Give back the memory of the remembered words; the worker that holds them may go on with other jobs."""
@@ -103,30 +130,64 @@ class WordEncoder:
 
     def _ids(self, words: list[str]) -> list[list[int]]:
         """The ids of each word; plain words go straight to the tokenizer's merges, which is four times as fast."""
-        merge, found, rest = self.tokenizer.model.tokenize, [], []
+        merge, plain, found, rest = self.tokenizer.model.tokenize, _PLAIN_WORD.fullmatch, [], []
         for k, word in enumerate(words):
-            if self.byte_level and _PLAIN_WORD.fullmatch(word):
-                word = word.rstrip(" ")
-                found.append([t.id for t in merge(word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES))])
+            low = word.lower()
+            if self.byte_level and plain(low):
+                low = low.rstrip(" ")
+                found.append([t.id for t in merge(low if low.isascii() else low.encode().decode("latin-1").translate(_BYTES))])
             else:
-                found.append([])
+                found.append(None)
                 rest.append(k)
         for k, encoded in zip(rest, self.tokenizer.encode_batch_fast([words[k] for k in rest], add_special_tokens=False)):
             found[k] = encoded.ids
         return found
 
     def _learn(self, words: pa.Array) -> None:
+        """Give the next numbers to new words."""
         found = self._ids(words.to_pylist())
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        total, count = int(lengths.sum()), len(self.known)
-        while self.used + total > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while count + len(words) + 1 > len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.ids[self.used : self.used + total] = np.fromiter((i for x in found for i in x), np.uint32, total)
-        self.ends[count + 1 : count + 1 + len(words)] = self.used + np.cumsum(lengths)
-        self.known = pa.concat_arrays([self.known, words])
-        self.used += total
+        data, bounds = text_buffers(words)
+        stop = self.count + len(words)
+        self.ids = _with_room(self.ids, self.used + int(lengths.sum()))
+        self.letters = _with_room(self.letters, self.letters_used + len(data))
+        self.ends, self.spelled = _with_room(self.ends, stop + 1), _with_room(self.spelled, stop + 1)
+        self.ids[self.used : self.used + int(lengths.sum())] = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
+        self.letters[self.letters_used : self.letters_used + len(data)] = data
+        self.ends[self.count + 1 : stop + 1] = self.used + np.cumsum(lengths)
+        self.spelled[self.count + 1 : stop + 1] = self.letters_used + bounds[1:]
+        self.used, self.letters_used, self.count = self.used + int(lengths.sum()), self.letters_used + len(data), stop
+
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """The number of each of the distinct words; new ones are learned."""
+        data, bounds = text_buffers(words)
+        hashes = word_hashes(data, bounds)
+        order = np.argsort(hashes)  # a search in order is faster
+        at = np.zeros(len(words), np.int64)
+        at[order] = np.minimum(np.searchsorted(self.hashes, hashes[order]), max(0, len(self.hashes) - 1))
+        numbers = np.full(len(words), -1, np.int64)
+        if len(self.hashes):
+            same = np.flatnonzero(self.hashes[at] == hashes)
+            known = self.places[at[same]].astype(np.int64)
+            begin, sizes = self.spelled[known], np.diff(bounds)[same]
+            alike = self.spelled[known + 1] - begin == sizes
+            same, known, begin, sizes = same[alike], known[alike], begin[alike], sizes[alike]
+            # Words with one hash are compared byte by byte.
+            first = np.cumsum(sizes) - sizes
+            step = np.arange(int(sizes.sum()))
+            differ = self.letters[np.repeat(begin - first, sizes) + step] != data[np.repeat(bounds[same] - first, sizes) + step]
+            equal = np.ones(len(same), bool)
+            equal[np.searchsorted(first, np.flatnonzero(differ), side="right") - 1] = False
+            numbers[same[equal]] = known[equal]
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = self.count + np.arange(len(new))
+        for k in range(0, len(new), LEARNED_WORDS):
+            self._learn(words.take(pa.array(new[k : k + LEARNED_WORDS])))
+        if len(new):
+            new = order[numbers[order] >= self.count - len(new)]
+            at = np.searchsorted(self.hashes, hashes[new])
+            self.hashes, self.places = np.insert(self.hashes, at, hashes[new]), np.insert(self.places, at, numbers[new])
+        return numbers
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids (uint32) of the texts in order, and the number of ids of each text.
@@ -156,15 +217,9 @@ class WordEncoder:
         first_word = np.searchsorted(bounds, offsets)
         words = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
         coded = words.dictionary_encode()
-        distinct = coded.dictionary
-        if len(self.known) > CACHED_WORDS:
+        if self.count > CACHED_WORDS:
             self._forget()
-        place = pc.fill_null(pc.index_in(distinct, value_set=self.known), -1).to_numpy(zero_copy_only=False).astype(np.int64)
-        new = np.flatnonzero(place < 0)
-        place[new] = len(self.known) + np.arange(len(new))
-        for k in range(0, len(new), LEARNED_WORDS):
-            self._learn(distinct.take(pa.array(new[k : k + LEARNED_WORDS])))
-        at = place[coded.indices.to_numpy()]
+        at = self._numbers(coded.dictionary)[coded.indices.to_numpy()]
         begin, size = self.ends[at], self.ends[at + 1] - self.ends[at]
         total = np.concatenate([[0], np.cumsum(size)])
         out = self.ids[np.repeat(begin - total[:-1], size) + np.arange(total[-1])]

@@ -215,3 +215,19 @@ def test_license_phrases_and_notices(spark, odd_docs, no_docs):
     notices = {text: {n["label"] for n in found["notices"]} for text, found in rows}
     assert notices[notice] == {"bsd"} and not notices["the license of mit"]
     assert licenses.scan_licenses(odd_docs).count() == odd_docs.count() and licenses.scan_licenses(no_docs).count() == 0
+
+
+def test_many_numbers_in_one_text_take_time_in_proportion(spark):
+    # Made-up numbers and addresses; a method that looks back over all earlier ones would take hours for these.
+    numbers = [f"10.0.{k % 256}.{k % 250}" if k % 3 else f"call {10**9 + k}" for k in range(100_000)]
+    df = spark.createDataFrame([(" é; ".join(numbers),), ("short 10.0.0.1 text",)], "text string")
+    found, short = personal_data.find_personal_data(df).collect()
+    spans = found["personal_data"]
+    assert [s["text"] for s in spans if s["kind"] == "ip"] == [n for n in numbers if n.startswith("10.0.")]
+    assert all(found["text"][s["begin"] : s["end"]] == s["text"] for s in spans) and len(short["personal_data"]) == 1
+    clean = personal_data.redact(df).collect()
+    want, at = [], 0
+    for s in spans:
+        want += [found["text"][at : s["begin"]], f"[{s['kind']}]"]
+        at = s["end"]
+    assert clean[0]["text"] == "".join(want) + found["text"][at:] and clean[1]["text"] == "short [ip] text"
