@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortspark.llm.columns import all_of, unused
 from cohortspark.llm.tokens import runs, text_buffers
 from cohortspark.llm.words import grouped
-from cohortspark.llm.session import prepare
+from cohortspark.llm.session import prepare, release_memory
 
 LANGUAGE_ROWS = 5_000  # labelled rows of each language for the text model, in expectation; all of a rarer language
 DRAWS = 1 << 30
@@ -131,7 +131,9 @@ def identify_languages(
 
     @F.arrow_udf("array<double>")
     def by_text(texts: pa.Array) -> pa.Array:
-        return shared.value.probabilities(texts)
+        found = shared.value.probabilities(texts)
+        release_memory()
+        return found
 
     k_text, k_code, k_host, k_prior = (unused(df, n) for n in ("_by_text", "_declared", "_host", "_prior"))
     scored = df.select(*all_of(df), by_text(text).alias(k_text), code.alias(k_code), host.alias(k_host))
@@ -148,7 +150,8 @@ def identify_languages(
     table = np.stack([codes.get(name, np.zeros(len(languages))) for name in languages]) + np.eye(len(languages)) + 0.1
     table /= table.sum(axis=0)
     k_of, k_reliable = unused(df, "_of_code"), unused(df, "_reliable")
-    reliable = spark.createDataFrame([(name, row.tolist()) for name, row in zip(languages, table)], f"{k_of} string, {k_reliable} array<double>")
+    # From Arrow columns Spark makes a local table; from rows it would start further Python workers.
+    reliable = spark.createDataFrame(pa.table({k_of: pa.array(languages, pa.string()), k_reliable: pa.array(table.tolist(), pa.list_(pa.float64()))}))
 
     suffix = F.when(F.col("host").contains("."), F.substring_index("host", ".", -1)).otherwise(F.lit(""))
     hosts = seen.groupBy("host").agg(*added, F.sum("rows").alias("rows")).withColumn("suffix", suffix)

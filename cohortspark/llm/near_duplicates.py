@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cohortspark.llm.columns import all_of, unused
 from cohortspark.llm.components import connected_components
 from cohortspark.llm.words import grouped, mixed, words_of
-from cohortspark.llm.session import prepare
+from cohortspark.llm.session import prepare, release_memory
 from cohortspark.sources.outputs import output_root
 
 SHINGLE = 5
@@ -82,6 +82,7 @@ def forest_prefixes(text: Column, trees: int = TREES, length: int | None = None)
                 out[:, tree] = label
             values.append(out.ravel().view(np.int64))
             sizes.append((counts > 0) * trees)
+        release_memory()
         return grouped(np.concatenate(values), np.concatenate(sizes), pa.int64())
 
     return prefixes(text)
@@ -184,6 +185,7 @@ def similar_texts(docs: DataFrame, text: str = "text", threshold: float = THRESH
                 held.append(((pool, x, y), *rest))
         if held:
             yield result()
+        release_memory()
 
     dealt = pairs.repartition(*group).sortWithinPartitions(*group, "key")
     found = dealt.mapInArrow(compare, "key binary, reached binary, text_links long, document_links long").where("text_links > 0").checkpoint()

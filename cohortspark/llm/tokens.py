@@ -15,12 +15,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from cohortspark.llm.session import release_memory
+
 # Distinct words whose ids a worker remembers before it starts afresh; they take about 60 bytes each.
 CACHED_WORDS = 1_000_000
 # Words encoded at a time; their ids are Python objects until they are stored.
 LEARNED_WORDS = 20_000
 # Texts are worked on in runs of about this many bytes, so that temporary arrays stay small.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 20
 _SPACES = np.arange(256, dtype=np.uint8)
 _SPACES[[0x09, 0x0A, 0x0D]] = 0x20
 _LOWER = _SPACES.copy()
@@ -126,7 +128,7 @@ class WordEncoder:
     def release(self) -> None:
         """Give back the memory of the remembered words; the worker that holds them may go on with other jobs."""
         self._forget()
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     def _ids(self, words: list[str]) -> list[list[int]]:
         """The ids of each word; plain words go straight to the tokenizer's merges, which is four times as fast."""
@@ -200,6 +202,7 @@ class WordEncoder:
             ids, n = self._encode(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], end_id)
             parts.append(ids)
             counts.append(n)
+        release_memory()
         return np.concatenate(parts) if parts else np.zeros(0, np.uint32), np.concatenate(counts)
 
     def _encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
