@@ -12,10 +12,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.operators import classify as cf
+from cohortspark.operators.machines import Kernel, Machine, decisions, fit_machines
 from cohortspark.operators.metrics import classification_metrics
 from cohortspark.operators.vectors import densify, to_vector
 from cohortspark.plans.biomarker import run_biomarker_features
@@ -136,3 +138,30 @@ def tuned_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "tuned_model_comparison", root)
     rows, _, _ = study_design(spark, root, out)
     return write_table(compare(rows, TUNED_MODELS), f"{out}/comparison")
+
+
+def nu_svm_kernel_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """SVMs with a free margin and four kernels: metrics on both splits, and the shares of training rows inside the margin.
+
+    ``margin_errors`` is the share strictly inside, ``support`` with those on its edge; nu lies between them.
+    """
+    out = job_dir(spark, "nu_svm_kernel_comparison", root)
+    rows, width, _ = study_design(spark, root, out)
+    train = rows.where(F.col("split") == "train")
+    nu = min(0.5, cf.largest_nu(train))
+    names = ["linear", "poly", "rbf", "sigmoid"]
+    fits = fit_machines(train, [Machine(Kernel(name, 1 / width), nu=nu) for name in names])
+    decided = rows.select("split", "label", F.posexplode(decisions(vector_to_array("features"), fits)).alias("k", "d"))
+    kernel, margin = F.array(*map(F.lit, names)), F.array(*[F.lit(fit.margin) for fit in fits])
+    signed = F.col("d") * (2 * F.col("label") - 1)
+    scored = decided.select(
+        F.get(kernel, "k").alias("kernel"), "split", "label", (F.col("d") > 0).cast("int").alias("prediction"),
+        F.when(F.col("split") == "train", (signed < F.get(margin, "k")).cast("double")).alias("inside"),
+        F.when(F.col("split") == "train", (signed <= F.get(margin, "k")).cast("double")).alias("held"),
+    )
+    shares = scored.groupBy("kernel", "split").agg(F.avg("inside").alias("margin_errors"), F.avg("held").alias("support"))
+    metrics = classification_metrics(scored, by=["kernel", "split"])
+    table = metrics.join(shares, ["kernel", "split"]).select(
+        "kernel", "split", "rows", "margin_errors", "support", "accuracy", "precision", "recall", "f1", "auc_hard"
+    )
+    return write_table(table, f"{out}/comparison")

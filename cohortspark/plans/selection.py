@@ -5,22 +5,22 @@ distinct importance value the depth-one entropy tree is cross-validated on
 the features at or above it (three class-balanced folds); the threshold with
 the best AUC (the fewest features on ties) selects the features, both
 splits are rewritten with only those features, and the tuned models are
-refit on them. The grid search cross-validates small preset grids for six
-model families; the full grids are kept as presets for offline tuning.
+refit on them. The grid search cross-validates every one of 1,784 settings
+of six model families.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.columns import sparse_text
 from cohortspark.operators import classify as cf
 from cohortspark.operators import selection as sl
-from cohortspark.operators.metrics import classification_metrics
+from cohortspark.operators import tuning
 from cohortspark.operators.sampling import stratified_folds
 from cohortspark.plans.diagnosis import TUNED_MODELS, compare, design_rows, study_design
 from cohortspark.plans.ensemble import sample_entries
@@ -78,74 +78,44 @@ def run_feature_selection(spark: SparkSession, root: str, out: str) -> dict[str,
 
 # ---------------------------------------------------------------- grid search
 
-GRIDS: dict[str, tuple[Callable, list[dict]]] = {
-    "logistic": (cf.logistic_regression, [{"C": c} for c in (0.1, 1.0, 10.0)]),
-    "tree": (cf.decision_tree, [{"max_depth": d, "impurity": i} for d in (1, 3, 5) for i in ("gini", "entropy")]),
-    "linear_svm": (cf.linear_svm, [{"C": c} for c in (0.1, 1.0, 10.0)]),
-    "forest": (cf.random_forest, [{"trees": t, "max_depth": d} for t in (10, 20) for d in (3, 5)]),
-    "kernel_svm": (cf.kernel_svm, [{"kernel": "rbf", "gamma": g, "C": c} for g in (0.01, 0.1) for c in (1.0, 10.0)]),
-    "nu_svm": (cf.nu_svm, [{"nu": n} for n in (0.3, 0.5)]),
-}
-
-# Wider search spaces, for offline tuning runs: 212 settings, 636 fits with three folds.
-FULL_GRIDS: dict[str, tuple[Callable, list[dict]]] = {
-    "logistic": (cf.logistic_regression, [{"C": 10.0 ** e} for e in range(-4, 6)]),
-    "tree": (
-        cf.decision_tree,
-        [{"max_depth": d, "impurity": i} for d in range(1, 31) for i in ("gini", "entropy")],
-    ),
-    "linear_svm": (cf.linear_svm, [{"C": 10.0 ** e} for e in range(-3, 3)]),
-    "forest": (
-        cf.random_forest,
-        [{"trees": t, "max_depth": d, "min_leaf": m} for t in (10, 20, 50, 100) for d in (3, 5, 10, 20) for m in (1, 3, 5)],
-    ),
-    "kernel_svm": (
-        cf.kernel_svm,
-        [{"kernel": k, "gamma": 10.0 ** g, "C": 10.0 ** c} for k in ("rbf", "poly", "sigmoid") for g in range(-4, 0) for c in range(-1, 5)],
-    ),
-    "nu_svm": (cf.nu_svm, [{"nu": n / 20} for n in range(1, 17)]),
+# The search space: limits on iterations, depths, node sizes and kernels.
+ITERATIONS = [1, 5, 10, 20, 50, 100, 200, 500, 1000, 2000]
+DEPTHS = [1, 2, 3, 5, 6, 7, 10]
+TREES = tuning.ForestSpace(["entropy", "gini"], DEPTHS, min_split=[2, 10, 20, 30], min_leaf=[1, 2, 3, 4, 5], least_share=[0.0, 0.1, 0.2], trees=[1], single=True)
+FORESTS = tuning.ForestSpace(["entropy", "gini"], DEPTHS, min_split=[2, 4, 10, 20], min_leaf=[1, 2, 3], least_share=[0.0], trees=[1, 5, 7, 10, 20])
+KERNELS = ["linear", "sigmoid", "poly", "rbf"]
+GAMMAS = [0.1, 0.3, 0.5]
+# Limits for the support vector machines. Their solvers end after some dozens of steps, so all limits give the same fit.
+SVM_ITERATIONS = {
+    "kernel_svm": [3000, 5000, 10000, 20000, 40000, 100000],
+    "nu_svm": [10000, 20000, 40000, 100000],
+    "linear_svm": [3000, 5000, 10000, 20000, 40000, 100000],
 }
 
 
-def grid_search(folded: DataFrame, grids: dict[str, tuple[Callable, list[dict]]], parallelism: int = 8) -> DataFrame:
-    """(family, params, auc, spread): every setting's mean held-out hard-label AUC and twice its spread.
-
-    Fits are independent, so they run as concurrent Spark jobs from a thread
-    pool, the way ``CrossValidator(parallelism=...)`` does.
-    """
-    spark = folded.sparkSession
-    tasks = [
-        (family, repr(params), factory, params, hold)
-        for family, (factory, settings) in grids.items()
-        for params in settings
-        for hold in range(FOLDS)
-    ]
-
-    def held_out_auc(task: tuple) -> tuple[str, str, float | None]:
-        family, label, factory, params, hold = task
-        train = folded.where(F.col("fold") != hold)
-        scored = factory(**params)(train)(folded.where(F.col("fold") == hold))
-        return family, label, classification_metrics(scored).first()["auc_hard"]
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        outcomes = list(pool.map(held_out_auc, tasks))
-    by_setting: dict[tuple[str, str], list[float]] = {}
-    for family, label, auc in outcomes:
-        by_setting.setdefault((family, label), [])
-        if auc is not None:
-            by_setting[(family, label)].append(auc)
-    results = []
-    for (family, label), aucs in by_setting.items():
-        mean = sum(aucs) / len(aucs) if aucs else None
-        spread = 2 * (sum((a - mean) ** 2 for a in aucs) / len(aucs)) ** 0.5 if aucs else None
-        results.append((family, label, mean, spread))
-    return spark.createDataFrame(results, "family string, params string, auc double, spread double")
-
-
-def best_per_family(table: DataFrame) -> DataFrame:
-    return table.groupBy("family").agg(
-        F.max_by(F.struct("params", "auc", "spread"), F.coalesce("auc", F.lit(-1.0))).alias("b")
-    ).select("family", "b.params", "b.auc", "b.spread")
+def grid_search(folded: DataFrame, folder: str) -> DataFrame:
+    """(family, setting, auc, spread): the cross-validated score of every setting of the search space."""
+    n = folded.groupBy("label").count().agg(F.sum("count").alias("rows"), F.min("count").alias("least")).head()
+    width = len(folded.select(vector_to_array("features").alias("x")).first()["x"])
+    nu = min(0.5, 2 * 0.95 * n["least"] / n["rows"])  # folds may hold slightly fewer rows of the smaller class
+    parts = []
+    for hold in range(FOLDS):
+        parts.append(tuning.tune_forests(folded, TREES, hold, folder).withColumn("family", F.lit("tree")))
+        parts.append(tuning.tune_forests(folded, FORESTS, hold, folder).withColumn("family", F.lit("forest")))
+        parts.append(tuning.tune_logistic(folded, ITERATIONS, hold).withColumn("family", F.lit("logistic")))
+        squared = cf.squared_hinge_svm()(folded.where(F.col("fold") != hold))(folded.where(F.col("fold") == hold))
+        parts.append(tuning.counts_of(squared.withColumn("setting", F.lit("loss=squared_hinge")), "setting").withColumn("family", F.lit("linear_svm")))
+    kernels = tuning.kernel_machines(KERNELS, GAMMAS, C=1.0)
+    free = tuning.kernel_machines(KERNELS, [1 / width], nu=nu)
+    both = {("kernel_svm", k): m for k, m in kernels.items()} | {("nu_svm", k): m for k, m in free.items()}
+    machines = tuning.tune_machines(folded, {f"{family}:{k}": m for (family, k), m in both.items()}, FOLDS)
+    parts.append(machines.withColumn("family", F.split("setting", ":")[0]).withColumn("setting", F.split("setting", ":")[1]))
+    every = reduce(lambda a, b: a.unionByName(b), [p.select("family", "setting", "tp", "fn", "tn", "fp") for p in parts])
+    limits = F.array(F.lit(None).cast("int"))
+    for family, values in SVM_ITERATIONS.items():
+        limits = F.when(F.col("family") == family, F.array(*map(F.lit, values))).otherwise(limits)
+    scores = tuning.setting_scores(every).select("*", F.explode(limits).alias("limit"))
+    return scores.select("family", F.concat_ws(", ", "setting", F.concat(F.lit("max_iter="), "limit")).alias("setting"), "auc", "spread")
 
 
 # ---------------------------------------------------------------- query functions (spark, root)
@@ -203,10 +173,10 @@ def feature_selection_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hyperparameter_grid_search(spark: SparkSession, root: str) -> DataFrame:
-    """Each family's best setting and its cross-validated AUC; every setting's score is written beside it."""
+    """Each family's best setting and its cross-validated AUC; the scores of all 1,784 settings are written beside it."""
     out = job_dir(spark, "hyperparameter_grid_search", root)
     rows, _, _ = study_design(spark, root, out)
     folded = write_table(training_folds(rows), f"{out}/folded_training_rows").persist()
-    table = write_table(grid_search(folded, GRIDS), f"{out}/all_settings")
+    scores = write_table(grid_search(folded, f"{out}/forests"), f"{out}/all_settings")
     folded.unpersist()
-    return best_per_family(table)
+    return tuning.best_settings(scores)

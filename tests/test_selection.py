@@ -124,7 +124,7 @@ def test_importances_sum_to_one_and_planted_feature_ranks_first(spark, planted):
         cf.random_forest(),
         cf.squared_hinge_svm(),
         cf.kernel_svm(key="patno"),
-        cf.nu_svm(steps=4),
+        cf.nu_svm(),
     ],
     ids=["logistic", "linear_svm", "stump", "tree", "forest", "squared_hinge", "kernel_svm", "nu_svm"],
 )
