@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.columns import parse_decimal, parse_instant
+from cohortspark.operators.ordering import numbered_within
 
 
 def clean_medications(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -59,6 +60,18 @@ def encounter_diagnoses(encounters: DataFrame, dx: DataFrame) -> tuple[DataFrame
     return joined.select("member_id", "dx_ts", "code"), rejected
 
 
+def clinical_timeline(meds: DataFrame, labs: DataFrame, dx: DataFrame) -> DataFrame:
+    """Every typed record of a member, numbered by instant, kind, code and value: (member_id, seq, record_ts, kind, code, value)."""
+    record = lambda df, ts, kind, code, value: df.select(
+        "member_id", F.col(ts).alias("record_ts"), F.lit(kind).alias("kind"), F.col(code).alias("code"), value.cast("double").alias("value")
+    )
+    nothing = F.lit(None)
+    rows = record(dx, "dx_ts", "dx", "code", nothing).unionByName(record(labs, "result_ts", "lab", "test_name", F.col("value")))
+    rows = rows.unionByName(record(meds, "order_ts", "med", "medicine", nothing))
+    numbered = numbered_within(rows, "member_id", ["record_ts", "kind", "code", "value"])
+    return numbered.select("member_id", "seq", "record_ts", "kind", "code", "value")
+
+
 def code_lists(candidates: DataFrame) -> DataFrame:
     """Distinct (list_name, lower-cased code); blanks are not trimmed."""
     return candidates.select("list_name", F.lower("code").alias("code")).distinct()

@@ -112,6 +112,24 @@ def member_scores(samples: DataFrame, weights: DataFrame, key: str) -> DataFrame
     return pairs.join(weights, "idx").groupBy(key, "model_id").agg(F.sum(F.col("weight") * F.col("value")).alias("z"))
 
 
+def member_predictions(samples: DataFrame, weights: DataFrame, key: str, n_models: int) -> DataFrame:
+    """(model_id, key, label, prediction) for every sample and member; a member that shares no index with a sample says 0."""
+    models = samples.select(key, "label", F.explode(F.sequence(F.lit(1), F.lit(n_models))).alias("model_id"))
+    scored = models.join(member_scores(samples, weights, key), [key, "model_id"], "left")
+    return scored.select("model_id", key, "label", (F.coalesce("z", F.lit(0.0)) > 0).cast("int").alias("prediction"))
+
+
+def score_calibration(scores: DataFrame, bands: int = 10) -> DataFrame:
+    """Predicted against observed outcomes by score: (band, patients, mean_score, deaths, death_rate).
+
+    Bands are equally wide and hold their lower edge; a score of 1 belongs to the last.
+    """
+    # Dividing by a band's width would put scores such as 0.3 below their edge.
+    band = F.least(F.floor(F.col("score") * bands), F.lit(bands - 1)).cast("int")
+    grouped = scores.groupBy(band.alias("band")).agg(F.count("*").alias("patients"), F.avg("score").alias("mean_score"), F.count_if(F.col("label") == 1).alias("deaths"))
+    return grouped.withColumn("death_rate", F.col("deaths") / F.col("patients"))
+
+
 def score_ensemble(samples: DataFrame, weights: DataFrame, key: str, n_models: int) -> DataFrame:
     """(key, label, score, prediction): the unweighted mean of the members' probabilities.
 

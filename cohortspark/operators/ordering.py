@@ -74,3 +74,19 @@ def dense_index(df: DataFrame, col: str, idx: str = "idx") -> DataFrame:
     """Number the distinct non-null values of ``col`` from 0 in ascending binary order: (idx, col)."""
     distinct = df.select(col).where(F.col(col).isNotNull()).distinct()
     return positions(distinct, [col], name=idx).select(idx, col)
+
+
+def numbered_within(df: DataFrame, group: str, order_cols: Sequence[str], name: str = "seq") -> DataFrame:
+    """Add ``name``: 1, 2, 3, ... for the rows of each ``group`` in the order of ``order_cols`` (nulls first).
+
+    Rows are range-partitioned by group and order, so a group as large as the whole table spreads over the tasks. Each
+    range numbers its own rows; a table with a row per range and group says how many of the group come before.
+    """
+    output_root(df.sparkSession)
+    order = [group, *order_cols]
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id())
+    ranged = ranged.withColumn(_PART, F.shiftright("_row", 33)).checkpoint(eager=True)
+    parts = ranged.groupBy(group, _PART).agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
+    before = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(group, _PART, (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return ranged.join(starts, [group, _PART]).select(*df.columns, (F.col("_row") + F.col("_shift")).cast("int").alias(name))

@@ -15,11 +15,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.columns import parse_decimal
-from cohortspark.sources.tables import MOTOR_ITEMS, SOCIO_ITEMS
+from cohortspark.sources.tables import (
+    CRANIAL_ITEMS,
+    FAMILY_ITEMS,
+    MOTOR_ITEMS,
+    NEURO_ITEMS,
+    SCREENING_ITEMS,
+    SLEEP_ITEMS,
+    SOCIO_ITEMS,
+)
 
 # Items unpivoted from each form: every int item of the motor exam except the dyskinesia rating.
 MOTOR_MEASURES = [c for c in MOTOR_ITEMS if c != "dyskirat"]
 SOCIO_MEASURES = list(SOCIO_ITEMS)
+# What the long table takes from every form: all items but one of the neurological exam, and only the total of the cognitive test.
+FORM_MEASURES = {
+    "family_history": FAMILY_ITEMS,
+    "neuro_exam": [c for c in NEURO_ITEMS if c != "cohslrsp"],
+    "motor_exam": MOTOR_MEASURES,
+    "cognitive_test": ["mcatot"],
+    "cranial_nerves": CRANIAL_ITEMS,
+    "sleep_questionnaire": SLEEP_ITEMS,
+    "screening_demographics": SCREENING_ITEMS,
+    "socio_economics": SOCIO_MEASURES,
+}
 
 
 def unpivot_form(form: DataFrame, measures: Sequence[str], ids: Sequence[str] = ("rec_id", "patno")) -> DataFrame:

@@ -19,13 +19,15 @@ from cohortspark.operators import reshape as rs
 from cohortspark.operators import stats as st
 from cohortspark.operators.features import assemble_sparse, build_vocabulary, max_scale, mean_features
 from cohortspark.operators.metrics import metrics_with_total
+from cohortspark.operators.outcomes import yearly_trend
 from cohortspark.operators.sampling import stratified_folds as assign_folds
 from cohortspark.sources.outputs import job_dir, write_table
 from cohortspark.sources.svmlight import write_sample_text
-from cohortspark.sources.tables import read_table
+from cohortspark.sources.tables import MOTOR_ITEMS, read_table
 from cohortspark.sources.text import write_delimited
 
 SEED = 6505
+MOTOR_RATINGS = MOTOR_ITEMS[: MOTOR_ITEMS.index("np3rtcon") + 1]
 WIDE_FEATURES = [f.lower() for f in CHOSEN_STUDY_FEATURES]
 
 
@@ -196,6 +198,29 @@ def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
     return assign_folds(train, "patno")
 
 
+def motor_progression(spark: SparkSession, root: str) -> DataFrame:
+    """The yearly trend of each patient's motor examination score, the mean of its 33 ratings."""
+    return yearly_trend(read_table(spark, root, "motor_exam"), "patno", "infodt", MOTOR_RATINGS)
+
+
+def pair_feature_counts_binned(spark: SparkSession, root: str) -> DataFrame:
+    """The joint distribution of two exam features in bins of half a point."""
+    counts = st.feature_pair_counts(wide_features(spark, root), "nhy", "np3ftapl", bin_width=0.5)
+    return counts.select("label", F.col("x").alias("x_bin"), F.col("y").alias("y_bin"), "patients")
+
+
+def composite_rule_misclassified(spark: SparkSession, root: str) -> DataFrame:
+    """Patients that the vote or the sum rule gets wrong or can't judge, with their exam features."""
+    wide = wide_features(spark, root)
+    wrong = [
+        st.composite_rule(wide, ["patno", *WIDE_FEATURES], features, mode, cut).where("misclassified").select(
+            F.lit(mode).alias("rule"), "patno", "label", "predicted", *WIDE_FEATURES
+        )
+        for features, mode, cut in ((VOTE_RULE_FEATURES, "vote", 2), (SUM_RULE_FEATURES, "sum", 4))
+    ]
+    return wrong[0].unionByName(wrong[1])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _MOTOR = ", ".join(rs.MOTOR_MEASURES)
@@ -325,3 +350,22 @@ STRATIFIED_FOLDS_SQL = _STUDY_CTES + """
 SELECT patno, label, CAST(ntile(3) OVER (PARTITION BY label ORDER BY patno) - 1 AS INTEGER) AS fold
 FROM samples WHERE split = 'train'
 """
+
+_RATINGS = ", ".join(MOTOR_RATINGS)
+MOTOR_PROGRESSION_SQL = f"""
+WITH scored AS (
+  SELECT patno, list_avg([{_RATINGS}]) AS score, make_date(CAST(infodt[4:7] AS INTEGER), CAST(infodt[1:2] AS INTEGER), 1) AS month
+  FROM motor_exam WHERE regexp_full_match(infodt, '(0[1-9]|1[0-2])/[0-9]{{4}}') AND COALESCE({_RATINGS}) IS NOT NULL)
+SELECT patno, count(*) AS exams, min(month) AS first_month, max(month) AS last_month, avg(score) AS mean_score,
+       CASE WHEN min(month) < max(month) THEN round(regr_slope(score, year(month) + month(month) / 12), 9) END AS slope
+FROM scored GROUP BY patno
+"""
+PAIR_FEATURE_COUNTS_BINNED_SQL = _STUDY_CTES + """
+SELECT label, floor(nhy / 0.5) * 0.5 AS x_bin, floor(np3ftapl / 0.5) * 0.5 AS y_bin, count(*) AS patients FROM wide GROUP BY ALL
+"""
+COMPOSITE_RULE_MISCLASSIFIED_SQL = _STUDY_CTES + f""",
+rules AS (
+  SELECT 'vote' AS rule, CAST(({" + ".join(f"CAST({f} > 0 AS INTEGER)" for f in VOTE_RULE_FEATURES)}) > 2 AS INTEGER) AS predicted, * FROM wide
+  UNION ALL SELECT 'sum', CAST(({" + ".join(SUM_RULE_FEATURES)}) > 4 AS INTEGER), * FROM wide)
+SELECT rule, patno, label, predicted, {", ".join(WIDE_FEATURES)} FROM rules WHERE predicted IS DISTINCT FROM label
+"""

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.operators.ensemble import score_ensemble, train_sgd_ensemble
-from cohortspark.operators.metrics import roc_auc, roc_curve
+from cohortspark.operators.ensemble import member_predictions, score_calibration, score_ensemble, train_sgd_ensemble
+from cohortspark.operators.metrics import classification_metrics, roc_auc, roc_curve
 from cohortspark.operators.sampling import bag_samples
 from cohortspark.plans import mortality as m
 from cohortspark.sources.outputs import job_dir, write_table
@@ -86,6 +86,19 @@ def mortality_ensemble_roc(spark: SparkSession, root: str) -> DataFrame:
     return run_ensemble(spark, root, job_dir(spark, "mortality_ensemble_roc", root))["scores"]
 
 
+def ensemble_member_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Each member's metrics on the test samples."""
+    stages = run_ensemble(spark, root, job_dir(spark, "ensemble_member_metrics", root))
+    test = sample_entries(stages["samples"].where(F.col("split") == "test"), "patient_id")
+    said = member_predictions(test, stages["weights"], "patient_id", N_MODELS)
+    return classification_metrics(said, by=["model_id"])
+
+
+def ensemble_score_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted against observed deaths of the test patients by score band."""
+    return score_calibration(run_ensemble(spark, root, job_dir(spark, "ensemble_score_calibration", root))["scores"])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 BAGGED_TRAINING_SAMPLES_SQL = m.WINDOW_CTES + """

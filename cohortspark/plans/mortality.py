@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.columns import keyed_uniform, split_label
 from cohortspark.operators import cohorts as co
+from cohortspark.operators import outcomes as oc
 from cohortspark.operators.features import (
     assemble_sparse,
     build_vocabulary,
@@ -212,6 +213,16 @@ def read_sparse_samples(spark: SparkSession, root: str) -> DataFrame:
     return parse_sample_lines(mortality_samples_of(*event_inputs(spark, root)), "patient_id")
 
 
+def survival_curve(spark: SparkSession, root: str) -> DataFrame:
+    return oc.survival_curve(*event_inputs(spark, root))
+
+
+def code_mortality_association(spark: SparkSession, root: str) -> DataFrame:
+    """How having a code inside the observation window goes with death."""
+    events, outcomes = event_inputs(spark, root)
+    return oc.code_associations(event_counts(co.windowed_events(events, outcomes)), outcomes)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 WINDOW_CTES = """
@@ -353,3 +364,28 @@ g AS (SELECT cohort, domain, event_id, count(*) AS events FROM c WHERE domain IS
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY cohort, domain ORDER BY events DESC, event_id) AS INTEGER) AS rank FROM g)
 SELECT cohort, domain, rank, event_id, events FROM r WHERE rank <= 5
 """
+
+SURVIVAL_CURVE_SQL = """
+WITH spans AS (
+  SELECT e.patient_id, min(e.time) AS start, max(e.time) AS last, min(m.time) AS death
+  FROM patient_events e LEFT JOIN patient_mortality m ON e.patient_id = m.patient_id WHERE e.time IS NOT NULL GROUP BY e.patient_id),
+followed AS (SELECT CAST(COALESCE(death, last) - start AS INTEGER) AS days, death IS NOT NULL AS died FROM spans WHERE death IS NULL OR death >= start),
+steps AS (
+  SELECT d.days, (SELECT count(*) FROM followed f WHERE f.days >= d.days) AS at_risk, d.deaths
+  FROM (SELECT days, count(*) AS deaths FROM followed WHERE died GROUP BY days) d)
+SELECT days, at_risk, deaths, product(1 - deaths / at_risk) OVER (ORDER BY days) AS survival FROM steps
+"""
+
+CODE_MORTALITY_ASSOCIATION_SQL = WINDOW_CTES + """,
+people AS (SELECT DISTINCT c.patient_id, m.patient_id IS NOT NULL AS died FROM cnt c LEFT JOIN patient_mortality m ON c.patient_id = m.patient_id),
+t AS (
+  SELECT v.event_id, count(*) FILTER (died AND c.events IS NOT NULL) AS a, count(*) FILTER (died AND c.events IS NULL) AS b,
+         count(*) FILTER (NOT died AND c.events IS NOT NULL) AS c, count(*) FILTER (NOT died AND c.events IS NULL) AS d
+  FROM (SELECT DISTINCT event_id FROM cnt) v CROSS JOIN people p
+  LEFT JOIN cnt c ON c.event_id = v.event_id AND c.patient_id = p.patient_id GROUP BY v.event_id)
+SELECT event_id, a AS dead_with, b AS dead_without, c AS alive_with, d AS alive_without,
+       CASE WHEN b * c > 0 THEN CAST(a AS DOUBLE) * d / (CAST(b AS DOUBLE) * c) END AS odds_ratio,
+       CASE WHEN (a + b) * (c + d) * (a + c) * (b + d) > 0
+            THEN (a + b + c + d) * (CAST(a AS DOUBLE) * d - CAST(b AS DOUBLE) * c) ** 2 / (CAST(a + b AS DOUBLE) * (c + d) * (a + c) * (b + d)) END AS chi_square
+FROM t
+"""

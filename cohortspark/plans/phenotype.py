@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortspark.functions import codes
 from cohortspark.operators import clinical as cl
 from cohortspark.operators import phenotype as ph
+from cohortspark.operators.outcomes import lab_responses
+from cohortspark.operators.outcomes import treatment_pathways as treatment_sequences
 from cohortspark.sources.outputs import job_dir, write_table
 from cohortspark.sources.tables import read_table
 
@@ -96,6 +98,17 @@ def phenotype_labels_strict(spark: SparkSession, root: str) -> DataFrame:
     return run_phenotype_labels(spark, root, job_dir(spark, "phenotype_labels_strict", root), strict=True)
 
 
+def treatment_pathways(spark: SparkSession, root: str) -> DataFrame:
+    """How many type 2 cases follow each sequence of type 2 medicines."""
+    meds = medications(spark, root)
+    return treatment_sequences(ph.phenotype_cases(meds, diagnoses(spark, root)), meds, codes.TYPE2_DRUGS)
+
+
+def drug_lab_response(spark: SparkSession, root: str) -> DataFrame:
+    """How lab values change once members start a medicine."""
+    return lab_responses(medications(spark, root), labs(spark, root))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
@@ -179,3 +192,20 @@ LEFT JOIN strict_cases c ON p.member_id = c.member_id
 LEFT JOIN strict_controls k ON p.member_id = k.member_id
 """
 CANDIDATE_CODE_LISTS_SQL = "SELECT DISTINCT list_name, lower(code) AS code FROM candidate_codes"
+
+TREATMENT_PATHWAYS_SQL = CLINICAL_CTES + f"""
+, started AS (SELECT member_id, medicine, min(order_ts) AS first FROM meds WHERE medicine IN ({_sql_list(codes.TYPE2_DRUGS)}) GROUP BY ALL),
+followed AS (
+  SELECT c.member_id, COALESCE(string_agg(s.medicine, ' > ' ORDER BY s.first, s.medicine), '') AS pathway, count(s.medicine) AS n
+  FROM cases c LEFT JOIN started s ON c.member_id = s.member_id WHERE c.path IS NOT NULL GROUP BY c.member_id)
+SELECT pathway, CAST(n AS INTEGER) AS medicines, count(*) AS patients FROM followed GROUP BY pathway, n
+"""
+DRUG_LAB_RESPONSE_SQL = CLINICAL_CTES + """
+, started AS (SELECT member_id, medicine, min(order_ts) AS start FROM meds GROUP BY ALL),
+results AS (SELECT member_id, lower(test_name) AS test, result_ts, avg(value) AS value FROM labs GROUP BY ALL),
+sides AS (
+  SELECT s.member_id, medicine, test, arg_max(value, result_ts) FILTER (result_ts <= start) AS b, arg_min(value, result_ts) FILTER (result_ts > start) AS a
+  FROM started s JOIN results r ON s.member_id = r.member_id GROUP BY ALL)
+SELECT medicine, test, count(*) AS members, avg(b) AS mean_before, avg(a) AS mean_after, round(avg(a - b), 6) AS mean_change
+FROM sides WHERE a IS NOT NULL AND b IS NOT NULL GROUP BY ALL
+"""
