@@ -1,10 +1,10 @@
 """Bagged sparse logistic regression trained by SGD, and ensemble scoring.
 
-SGD is sequential, so each bag is cut into shards of bounded size by a keyed
-hash. Every shard is ordered by key and trained from zero weights in one
-``applyInPandas`` task, with no intercept and one pass. The shard weights are
-averaged (weighted by shard rows) per feature index, parameter mixing after
-Zinkevich et al. (2010). With a single shard per bag this is exactly
+SGD is sequential, so each bag is cut by a keyed hash into ``SHARDS`` shards,
+whatever its size. Every shard is trained from zero weights with no intercept
+and one pass in key order; its sorted rows stream through the task. The shard
+weights are averaged (weighted by shard rows) per feature index, parameter
+mixing after Zinkevich et al. (2010). With one shard this is exactly
 sequential SGD. Scoring joins sample entries to the weight table on the
 feature index and aggregates, so neither side is collected.
 """
@@ -12,6 +12,7 @@ feature index and aggregates, so neither side is collected.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 from cohortspark.functions.columns import keyed_uniform
 from cohortspark.session import ship_library
 
-def sgd_pass(
-    rows: list[tuple[np.ndarray, np.ndarray, float]], eta: float, mu: float, size: int, update: str = "default"
-) -> np.ndarray:
-    """One SGD pass over (indices, values, label) rows from zero weights; returns the weights.
+SHARDS = 8  # of each bag, at every size
+
+
+class SgdPass:
+    """One SGD pass over (indices, values, label) rows from zero weights.
 
     ``default``: every weight moves by eta·((y − p)·x_i − 2·mu·w_i) with one
     p per row; the penalty on absent features is applied lazily through a
@@ -32,26 +34,34 @@ def sgd_pass(
     ``literal``: for present features only, w_i += eta·(y − p·x_i) − 2·mu·w_i
     with p recomputed after each feature.
     """
-    if update == "literal":
-        w = np.zeros(size)
-        for idx, val, y in rows:
+
+    def __init__(self, eta: float, mu: float, update: str = "default"):
+        self.eta, self.mu, self.literal = eta, mu, update == "literal"
+        self.v, self.scale, self.rows = np.zeros(0), 1.0, 0
+
+    def learn(self, idx: np.ndarray, val: np.ndarray, y: float) -> None:
+        self.rows += 1
+        if len(idx) and idx.max() >= len(self.v):
+            self.v = np.concatenate([self.v, np.zeros(max(int(idx.max()) + 1, 2 * len(self.v)) - len(self.v))])
+        v = self.v
+        if self.literal:
             for i, x in zip(idx, val):
-                p = 1.0 / (1.0 + math.exp(-float(w[idx] @ val)))
-                w[i] = w[i] + eta * (y - p * x) - 2.0 * mu * w[i]
-        return w
-    v = np.zeros(size)
-    scale = 1.0
-    shrink = 1.0 - 2.0 * eta * mu
-    for idx, val, y in rows:
-        z = scale * float(v[idx] @ val)
+                p = 1.0 / (1.0 + math.exp(-float(v[idx] @ val)))
+                v[i] += self.eta * (y - p * x) - 2.0 * self.mu * v[i]
+            return
+        z = self.scale * float(v[idx] @ val)
         p = 1.0 / (1.0 + math.exp(-z)) if z > -700 else 0.0
+        shrink = 1.0 - 2.0 * self.eta * self.mu
         if shrink != 1.0:
-            scale *= shrink
-            if scale < 1e-100:
-                v *= scale
-                scale = 1.0
-        v[idx] += eta * (y - p) * val / scale
-    return v * scale
+            self.scale *= shrink
+            if self.scale < 1e-100:
+                v *= self.scale
+                self.scale = 1.0
+        v[idx] += self.eta * (y - p) * val / self.scale
+
+    @property
+    def weights(self) -> np.ndarray:
+        return self.v * self.scale
 
 
 def train_sgd_ensemble(
@@ -59,17 +69,17 @@ def train_sgd_ensemble(
     key: str,
     eta: float = 0.01,
     mu: float = 0.0,
-    shard_rows: int = 200_000,
+    shards: int = SHARDS,
     update: str = "default",
     seed: int = 6505,
 ) -> DataFrame:
     """(model_id, idx, weight) per bag of (model_id, key, label, features) rows; nonzero weights only."""
     ship_library(bags.sparkSession)
     counts = {r["model_id"]: r["n"] for r in bags.groupBy("model_id").agg(F.count("*").alias("n")).collect()}
-    shards = {m: max(1, math.ceil(n / shard_rows)) for m, n in counts.items()}
-    shard_count = F.create_map(*[x for m, s in shards.items() for x in (F.lit(m), F.lit(s))])
+    if not counts:
+        return bags.sparkSession.createDataFrame([], "model_id int, idx int, weight double")
     sharded = bags.withColumn(
-        "shard", F.floor(keyed_uniform(seed, F.col("model_id"), F.col(key)) * shard_count[F.col("model_id")]).cast("int")
+        "shard", F.floor(keyed_uniform(seed, F.col("model_id"), F.col(key)) * shards).cast("int")
     ).select(
         "model_id",
         "shard",
@@ -79,24 +89,26 @@ def train_sgd_ensemble(
         F.transform("features", lambda e: e["value"]).cast("array<double>").alias("fval"),
     )
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(key, kind="stable")
-        size = 1 + max((int(a.max()) for a in pdf["fidx"] if len(a)), default=-1)
-        rows = [(np.asarray(i, dtype=np.int64), np.asarray(v, dtype=float), float(y)) for i, v, y in zip(pdf["fidx"], pdf["fval"], pdf["y"])]
-        w = sgd_pass(rows, eta, mu, max(size, 0), update)
-        nz = np.nonzero(w)[0]
-        return pd.DataFrame(
-            {
-                "model_id": int(pdf["model_id"].iloc[0]),
-                "rows": len(pdf),
-                "idx": nz.astype("int32"),
-                "weight": w[nz],
-            }
-        )
-
-    per_shard = sharded.groupBy("model_id", "shard").applyInPandas(
-        fit, "model_id int, rows bigint, idx int, weight double"
-    )
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, run = None, SgdPass(eta, mu, update)
+
+        def learned() -> pd.DataFrame:
+            weights = run.weights
+            present = np.nonzero(weights)[0]
+            return pd.DataFrame({"model_id": at[0], "rows": run.rows, "idx": present.astype("int32"), "weight": weights[present]})
+
+        for pdf in batches:
+            for model, shard, y, idx, val in zip(pdf["model_id"], pdf["shard"], pdf["y"], pdf["fidx"], pdf["fval"]):
+                if at != (model, shard):
+                    if at is not None:
+                        yield learned()
+                    at, run = (model, shard), SgdPass(eta, mu, update)
+                run.learn(np.asarray(idx, dtype=np.int64), np.asarray(val, dtype=float), float(y))
+        if at is not None:
+            yield learned()
+
+    ordered = sharded.repartition("model_id", "shard").sortWithinPartitions("model_id", "shard", key, "y")
+    per_shard = ordered.mapInPandas(fit, "model_id int, rows bigint, idx int, weight double")
     totals = F.create_map(*[x for m, n in counts.items() for x in (F.lit(m), F.lit(n))])
     mixed = per_shard.groupBy("model_id", "idx").agg(
         (F.sum(F.col("weight") * F.col("rows")) / totals[F.col("model_id")]).alias("weight")

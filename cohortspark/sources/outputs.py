@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,6 +45,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def stored(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path``; faults other than its absence are raised."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
 def publish(df: DataFrame, name: str, materialize: bool = False, path: str | None = None) -> DataFrame:
     """Expose ``df`` to SQL under ``name``, replacing any earlier view.
 

@@ -79,11 +79,34 @@ def test_kmeans_assigns_rows_to_nearest_centre(spark, matrix):
     labels = np.array([r.cluster for r in rows])
     centres = np.array([x[labels == j].mean(axis=0) for j in sorted(set(labels))])
     nearest = np.argmin(((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
-    assert (np.array(sorted(set(labels)))[nearest] == labels).mean() > 0.95
+    assert (np.array(sorted(set(labels)))[nearest] == labels).all()
     again = cu.kmeans(matrix["pcs"], "member_id", "pcs")
     assert sorted(again.collect()) == sorted(assigned.collect())
 
 
+def test_an_interrupted_stream_goes_on_from_its_last_batch(spark, matrix, tmp_path, monkeypatch):
+    whole = c.stream_assign(spark, matrix["pcs"], str(tmp_path / "whole"))
+    update, seen = sk.kmeans_update, []
+
+    def stops(*args):
+        seen.append(1)
+        if len(seen) == 3:
+            raise RuntimeError("made up for the test: the job is stopped")
+        return update(*args)
+
+    monkeypatch.setattr(sk, "kmeans_update", stops)
+    with pytest.raises(Exception, match="made up for the test"):
+        c.stream_assign(spark, matrix["pcs"], str(tmp_path / "cut"))
+    resumed = c.stream_assign(spark, matrix["pcs"], str(tmp_path / "cut"))
+    assert len(seen) == 5  # two batches before the stop, the one that failed, and two after it
+    assert resumed.count() == whole.count() and sk.last_state(spark, f"{tmp_path}/cut/run/state")[0] == 3
+
+
+def test_the_digest_of_rows_ignores_their_order(matrix):
+    triples = matrix["triples"]
+    assert c.rows_digest(triples) == c.rows_digest(triples.repartition(5)) != c.rows_digest(triples.where("value > 1"))
+
+
 def test_gaussian_mixture_gives_three_components_at_most(matrix):
     assigned = cu.gaussian_mixture(matrix["pcs"], "member_id", "pcs")
     assert {r.cluster for r in assigned.collect()} <= {0, 1, 2}

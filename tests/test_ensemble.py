@@ -8,7 +8,8 @@ import pytest
 from oracle import assert_same
 from pyspark.sql import functions as F
 
-from cohortspark.operators.ensemble import score_ensemble, sgd_pass, train_sgd_ensemble
+from cohortspark.functions.columns import keyed_uniform
+from cohortspark.operators.ensemble import SgdPass, score_ensemble, train_sgd_ensemble
 from cohortspark.operators.metrics import classification_metrics, roc_auc, roc_curve
 from cohortspark.plans import ensemble as e
 
@@ -17,6 +18,13 @@ def test_bagging_matches_duckdb(spark, odd):
     assert_same(e.bagged_training_samples(spark, odd), odd, e.BAGGED_TRAINING_SAMPLES_SQL)
 
 
+def sgd_pass(rows, eta, mu, size, update="default"):
+    run = SgdPass(eta, mu, update)
+    for row in rows:
+        run.learn(*row)
+    return np.pad(run.weights, (0, max(0, size - len(run.weights))))[:size]
+
+
 def test_worked_sgd_step():
     row = [(np.array([0, 1]), np.array([0.5, 1.0]), 1.0)]
     assert sgd_pass(row, 0.1, 0.0, 2) == pytest.approx([0.025, 0.05])
@@ -51,7 +59,7 @@ def test_one_shard_is_sequential_sgd_and_absent_indices_get_no_weight(spark):
         (2, 12, 1, [(3, 0.25)]),
     ]
     bags = spark.createDataFrame(rows, "model_id int, patient_id bigint, label int, features array<struct<idx:int,value:double>>")
-    weights = {(r.model_id, r.idx): r.weight for r in train_sgd_ensemble(bags, "patient_id", eta=0.1).collect()}
+    weights = {(r.model_id, r.idx): r.weight for r in train_sgd_ensemble(bags, "patient_id", eta=0.1, shards=1).collect()}
     for model in (1, 2):
         mine = sorted((p, f) for m, p, _, f in rows if m == model)
         seq = sgd_pass(
@@ -66,6 +74,20 @@ def test_one_shard_is_sequential_sgd_and_absent_indices_get_no_weight(spark):
         assert {j for m, j in weights if m == model} <= present
 
 
+def test_shards_are_averaged_alike_at_every_size(spark):
+    # Made-up bags of a few and of many rows: each is cut into the same number of shards.
+    for n in (5, 4000):
+        bags = spark.range(n).selectExpr("1 as model_id", "id as patient_id", "cast(id % 2 as int) as label", "array(struct(cast(id % 3 as int) as idx, 1.0D as value)) as features")
+        got = {r.idx: r.weight for r in train_sgd_ensemble(bags, "patient_id", eta=0.1, shards=4).collect()}
+        shard = F.floor(keyed_uniform(6505, F.col("model_id"), F.col("patient_id")) * 4)
+        rows = bags.select("patient_id", "label", shard.alias("shard")).orderBy("patient_id").collect()
+        want = np.zeros(3)
+        for s in range(4):
+            mine = [(np.array([r.patient_id % 3]), np.array([1.0]), float(r.label)) for r in rows if r.shard == s]
+            want += sgd_pass(mine, 0.1, 0.0, 3) * len(mine) / n
+        assert [got.get(j, 0.0) for j in range(3)] == pytest.approx(want.tolist())
+
+
 def test_scores_use_one_half_for_members_sharing_nothing(spark):
     samples = spark.createDataFrame(
         [(1, 1, [(0, 1.0)]), (2, 0, [(5, 1.0)]), (3, 0, [])],
