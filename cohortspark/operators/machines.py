@@ -186,15 +186,27 @@ def fit_machines(train: DataFrame, machines: list[Machine], key: str = "patno",
 
 
 def _settle_margins(data: DataFrame, fits: list[Fitted]) -> None:
-    """Put each free margin where it is best for its plane: at the nu-quantile of the training rows' signed values."""
-    chosen = [k for k, fit in enumerate(fits) if fit.machine.nu is not None]
+    """Put each free margin and its offset where they are best for the plane's direction.
+
+    Half of ``nu`` is due to either class, so the margin lies at a quantile of each class's decision values.
+    """
+    chosen = [fit for fit in fits if fit.machine.nu is not None]
     if not chosen:
         return
-    values = data.select("y", "fold", decisions("x", [fits[k] for k in chosen]).alias("d"))
-    signed = lambda i, k: F.when(F.col("fold") != fits[k].machine.held_out, F.col("y") * F.col("d")[i])
-    found = values.agg(*[F.percentile_approx(signed(i, k), float(fits[k].machine.nu), 100_000).alias(f"m{i}") for i, k in enumerate(chosen)]).head()
-    for i, k in enumerate(chosen):
-        fits[k].margin = found[i]
+    rows = data.groupBy("fold", "y").count().collect()
+    values = data.select("y", "fold", decisions("x", chosen).alias("d"))
+    asked = []
+    for i, fit in enumerate(chosen):
+        total = sum(r["count"] for r in rows if r["fold"] != fit.machine.held_out)
+        for y in (1.0, -1.0):
+            mine = sum(r["count"] for r in rows if r["fold"] != fit.machine.held_out and r["y"] == y)
+            signed = F.when((F.col("fold") != fit.machine.held_out) & (F.col("y") == y), y * F.col("d")[i])
+            asked.append(F.percentile_approx(signed, min(1.0, fit.machine.nu * total / 2 / max(mine, 1)), 100_000).alias(f"q{len(asked)}"))
+    found = values.agg(*asked).head()
+    for i, fit in enumerate(chosen):
+        for_one, for_other = found[2 * i], found[2 * i + 1]
+        if for_one is not None and for_other is not None:
+            fit.offset, fit.margin = fit.offset + (for_other - for_one) / 2, (for_one + for_other) / 2
 
 
 def decisions(x: Column | str, fits: list[Fitted]) -> Column:

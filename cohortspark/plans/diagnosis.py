@@ -153,11 +153,13 @@ def nu_svm_kernel_comparison(spark: SparkSession, root: str) -> DataFrame:
     fits = fit_machines(train, [Machine(Kernel(name, 1 / width), nu=nu) for name in names])
     decided = rows.select("split", "label", F.posexplode(decisions(vector_to_array("features"), fits)).alias("k", "d"))
     kernel, margin = F.array(*map(F.lit, names)), F.array(*[F.lit(fit.margin) for fit in fits])
-    signed = F.col("d") * (2 * F.col("label") - 1)
+    # The margin runs through some rows; rounding must not push them off it.
+    beyond = F.col("d") * (2 * F.col("label") - 1) - F.get(margin, "k")
+    edge = 1e-9 * F.greatest(F.abs("d"), F.abs(F.get(margin, "k")))
     scored = decided.select(
         F.get(kernel, "k").alias("kernel"), "split", "label", (F.col("d") > 0).cast("int").alias("prediction"),
-        F.when(F.col("split") == "train", (signed < F.get(margin, "k")).cast("double")).alias("inside"),
-        F.when(F.col("split") == "train", (signed <= F.get(margin, "k")).cast("double")).alias("held"),
+        F.when(F.col("split") == "train", (beyond < -edge).cast("double")).alias("inside"),
+        F.when(F.col("split") == "train", (beyond <= edge).cast("double")).alias("held"),
     )
     shares = scored.groupBy("kernel", "split").agg(F.avg("inside").alias("margin_errors"), F.avg("held").alias("support"))
     metrics = classification_metrics(scored, by=["kernel", "split"])

@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from cohortspark.operators import tuning
-from cohortspark.plans import diagnosis, selection
+from cohortspark.operators.classify import largest_nu
+from cohortspark.plans import biomarker, diagnosis, selection
 
 
 @pytest.fixture(scope="module")
@@ -47,9 +48,11 @@ def test_the_whole_space_is_searched_and_the_planted_setting_wins(spark, checker
 
 def test_kernels_keep_nu_on_the_study_rows(spark, sf001):
     rows = diagnosis.nu_svm_kernel_comparison(spark, sf001).collect()
+    train = biomarker.lazy_samples(spark, sf001).where("split = 'train'")
+    nu = min(0.5, largest_nu(train))
     assert {(r["kernel"], r["split"]) for r in rows} == {(k, s) for k in ("linear", "poly", "rbf", "sigmoid") for s in ("train", "test")}
     for r in rows:
         assert all(0 <= r[c] <= 1 for c in ("accuracy", "precision", "recall", "f1"))
         assert (r["margin_errors"] is None) == (r["split"] == "test")
         if r["split"] == "train":
-            assert r["margin_errors"] <= 0.51 and r["support"] >= r["margin_errors"]
+            assert r["margin_errors"] <= nu + 0.01 and r["support"] >= nu - 0.01 and r["accuracy"] > 0.8
