@@ -25,9 +25,10 @@ from cohortspark.llm.tokens import word_encoder
 from cohortspark.llm.session import prepare
 
 CLASSES = 128  # lengths are rounded up to multiples of window / CLASSES for the histogram
-POOL_TOKENS = 2 << 20  # tokens packed together; bounds a task's memory
+POOL_TOKENS = 1 << 20  # tokens packed together; bounds a task's memory
 TASK_BYTES = 32 << 20  # least text bytes for a task, so that its last, partly filled sequences don't matter
 FULL = 0.99  # a sequence this full is closed
+CACHED_WORDS = 200_000  # fewer than elsewhere, as a task also holds its pool
 
 
 @lru_cache(maxsize=2)
@@ -46,9 +47,9 @@ def fillings(classes: int = CLASSES) -> tuple[np.ndarray, np.ndarray]:
 def nonnegative_least_squares(a: np.ndarray, b: np.ndarray, steps: int = 400) -> np.ndarray:
     """The x >= 0 that minimises |a x - b|, by active sets."""
     x, active = np.zeros(a.shape[1]), np.zeros(a.shape[1], bool)
-    gram, target = a.T @ a, a.T @ b
+    target = a.T @ b
     for _ in range(steps):
-        slope = target - gram @ x
+        slope = target - a.T @ (a @ x)
         slope[active] = -np.inf
         best = int(np.argmax(slope))
         if slope[best] <= 1e-9 * max(1.0, np.abs(b).max(initial=0)):
@@ -56,7 +57,7 @@ def nonnegative_least_squares(a: np.ndarray, b: np.ndarray, steps: int = 400) ->
         active[best] = True
         while True:
             on = np.flatnonzero(active)
-            trial = np.linalg.lstsq(gram[np.ix_(on, on)], target[on], rcond=None)[0]
+            trial = np.linalg.lstsq(a[:, on].T @ a[:, on], target[on], rcond=None)[0]
             if (trial > 1e-12).all():
                 x[:] = 0
                 x[on] = trial
@@ -119,7 +120,7 @@ def pack_documents(
     total = rows.agg(F.sum(F.octet_length("text"))).head()[0] or 0
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = word_encoder(tokenizer), TaskContext.get().partitionId() << 32
+        encoder, number = word_encoder(tokenizer, CACHED_WORDS), TaskContext.get().partitionId() << 32
         pool, held = [], 0  # pieces: (key, start, tokens of the document, ids)
 
         def dealt(last: bool) -> Iterator[pa.RecordBatch]:
@@ -135,7 +136,8 @@ def pack_documents(
                     out.append((name, start, len(ids), ids.astype("<u4").tobytes(), tokens, number, offset))
                     offset += len(ids)
                 number += 1
-            pool, held = left, sum(len(p[3]) for p in left)
+            # What is left keeps its own ids only, not the arrays of whole batches that they were cut from.
+            pool, held = [(*p[:3], p[3].copy()) for p in left], sum(len(p[3]) for p in left)
             for first in range(0, len(out), 4000):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out[first : first + 4000]), kinds)], names=names

@@ -96,8 +96,8 @@ def _with_room(values: np.ndarray, n: int) -> np.ndarray:
 
 
 @functools.lru_cache(maxsize=4)
-def word_encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def word_encoder(path: str, cached_words: int = CACHED_WORDS) -> WordEncoder:
+    return WordEncoder(path, cached_words)
 
 
 class WordEncoder:
@@ -108,12 +108,13 @@ class WordEncoder:
     joins characters, so ``encode`` equals encoding the text in one piece.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_words: int = CACHED_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.byte_level = "ByteLevel" in repr(self.tokenizer.pre_tokenizer)
+        self.cached_words = cached_words
         self._forget()
 
     def _forget(self) -> None:
@@ -220,7 +221,7 @@ class WordEncoder:
         first_word = np.searchsorted(bounds, offsets)
         words = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
         coded = words.dictionary_encode()
-        if self.count > CACHED_WORDS:
+        if self.count > self.cached_words:
             self._forget()
         at = self._numbers(coded.dictionary)[coded.indices.to_numpy()]
         begin, size = self.ends[at], self.ends[at + 1] - self.ends[at]
