@@ -21,14 +21,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.llm.tokens import word_encoder
+from cohortspark.llm.tokens import CACHED_WORDS, word_encoder
 from cohortspark.llm.session import prepare
 
 CLASSES = 128  # lengths are rounded up to multiples of window / CLASSES for the histogram
 POOL_TOKENS = 1 << 20  # tokens packed together; bounds a task's memory
 TASK_BYTES = 32 << 20  # least text bytes for a task, so that its last, partly filled sequences don't matter
 FULL = 0.99  # a sequence this full is closed
-CACHED_WORDS = 200_000  # fewer than elsewhere, as a task also holds its pool
 
 
 @lru_cache(maxsize=2)
@@ -106,21 +105,21 @@ def plan(lengths: np.ndarray, window: int) -> list[list[int]]:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096, key: str = "doc_id", text: str = "text", cached_words: int = CACHED_WORDS
 ) -> DataFrame:
     """Encode every text, end it with ``end_id`` and pack all ids into sequences of at most ``window`` ids.
 
     One row per piece of a document: the key, ``start`` (ids of the document before it), ``length``, ``ids``
     (little-endian unsigned 32-bit integers), ``doc_tokens``, ``sequence_id`` and ``offset`` (where the piece
     begins in its sequence, without gaps). A null or empty text has its end id alone; repeated rows are packed
-    each; a null key stays null.
+    each; a null key stays null. Workers remember the ids of ``cached_words`` words: fewer take less memory and more time.
     """
     prepare(docs.sparkSession)
     rows = docs.select(F.col(key).cast("long").alias(key), F.col(text).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).head()[0] or 0
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = word_encoder(tokenizer, CACHED_WORDS), TaskContext.get().partitionId() << 32
+        encoder, number = word_encoder(tokenizer, cached_words), TaskContext.get().partitionId() << 32
         pool, held = [], 0  # pieces: (key, start, tokens of the document, ids)
 
         def dealt(last: bool) -> Iterator[pa.RecordBatch]:
