@@ -15,6 +15,8 @@ from cohortspark.llm.queries import END_ID, WINDOW_TOKENS, documents, tokenizer_
 from cohortspark.sources.outputs import job_dir, write_table
 from cohortspark.sources.tables import table_path
 
+CACHED_WORDS = 200_000  # executors still hold memory of the stages before packing
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: without text, with hardly a letter, or between languages."""
@@ -41,7 +43,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode and pack all that is left: one row per piece of a document, with its ids."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), END_ID, WINDOW_TOKENS)
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), END_ID, WINDOW_TOKENS, cached_words=CACHED_WORDS)
 
 
 STAGES = [
