@@ -85,9 +85,11 @@ def lab_responses(meds: DataFrame, labs: DataFrame) -> DataFrame:
     """
     starts = meds.groupBy("member_id", "medicine").agg(F.min("order_ts").alias("start"))
     results = labs.groupBy("member_id", F.lower("test_name").alias("test"), "result_ts").agg(F.avg("value").alias("value"))
-    early = F.col("result_ts") <= F.col("start")
-    both = starts.join(results, "member_id").groupBy("member_id", "medicine", "test").agg(
-        F.max_by("value", F.when(early, F.col("result_ts"))).alias("before"), F.min_by("value", F.when(~early, F.col("result_ts"))).alias("after")
+    # A member's results of a test stay one row, so that pairs with medicines are made and used up one by one.
+    series = results.groupBy("member_id", "test").agg(F.array_sort(F.collect_list(F.struct("result_ts", "value"))).alias("series"))
+    early = F.filter("series", lambda r: r["result_ts"] <= F.col("start"))
+    both = starts.join(series, "member_id").select(
+        "medicine", "test", F.get(early, F.size(early) - 1)["value"].alias("before"), F.get("series", F.size(early))["value"].alias("after")
     )
     known = both.where("before is not null and after is not null").groupBy("medicine", "test")
     return known.agg(

@@ -54,3 +54,16 @@ def test_a_member_without_weights_says_no(spark):
     weights = spark.createDataFrame([(1, 0, 0.5), (1, 1, -1.0)], "model_id int, idx int, weight double")
     got = member_predictions(samples, weights, "id", 2).select("model_id", "id", "prediction").collect()
     assert sorted(map(tuple, got)) == [(1, 1, 1), (1, 2, 0), (1, 3, 0), (2, 1, 0), (2, 2, 0), (2, 3, 0)]
+
+
+def test_lab_responses_never_group_pairs_of_medicines_and_results(spark):
+    meds = spark.createDataFrame([(1, "a", dt.datetime(2020, 1, 2))], "member_id long, medicine string, order_ts timestamp")
+    labs = spark.createDataFrame(
+        [(1, "T", dt.datetime(2020, 1, d), v) for d, v in ((1, 1.0), (2, 2.0), (2, 4.0), (3, 5.0), (4, 9.0))],
+        "member_id long, test_name string, result_ts timestamp, value double",
+    )
+    found = oc.lab_responses(meds, labs)
+    assert [tuple(r) for r in found.collect()] == [("a", "t", 1, 3.0, 5.0, 2.0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line.split("[", 1)[1].split("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("member_id" in g and "medicine" in g and "test" in g for g in grouped)
