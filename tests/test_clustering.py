@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortspark.operators import clustering as cu
 from cohortspark.operators.metrics import cluster_contingency, purity
 from cohortspark.operators.nmf import nmf
-from cohortspark.operators.vectors import standardize
+from cohortspark.operators.vectors import densify, standardize
 from cohortspark.plans import clustering as c
 from cohortspark.streaming import kmeans as sk
 
@@ -179,3 +179,13 @@ def test_streaming_restart_equals_unbroken_run(spark):
     unbroken, _ = sk.run_streaming_kmeans(spark, f"{work}/unbroken_src", schema, "pcs", f"{work}/unbroken", k=3, dim=2, seed=1)
     assert np.allclose(resumed, unbroken)
     assert len(os.listdir(f"{work}/resumed/state")) >= 4
+
+
+def test_standardizing_passes_no_rows_through_python(matrix):
+    values = standardize(matrix["entries"], matrix["indexed"], "member_id", matrix["size"])
+    assert "EvalPython" not in values._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_cells_out_of_order_and_missing_entries_are_densified(spark):
+    rows = spark.createDataFrame([(0, [(2, 5.0), (0, 1.0)]), (1, []), (2, None)], "k int, e array<struct<idx:int,value:double>>")
+    assert [r.d for r in rows.orderBy("k").select(densify("e", 4).alias("d")).collect()] == [[1.0, 0.0, 5.0, 0.0], [0.0] * 4, [0.0] * 4]

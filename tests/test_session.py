@@ -19,6 +19,7 @@ from cohortspark.session import ship_library
 df = spark.createDataFrame([([(1, 2.0)],)], "e array<struct<idx:int,value:double>>")
 ship_library(spark)
 print("DENSE", df.select(densify("e", 3).alias("d")).first()["d"])
+print("WORKER", spark.sparkContext.parallelize([0]).map(lambda _: __import__("cohortspark.session").__name__).first())
 spark.stop()
 """
 
@@ -29,3 +30,4 @@ def test_workers_import_the_shipped_package():
         [sys.executable, "-c", SCRIPT], cwd=elsewhere, capture_output=True, text=True, timeout=600
     )
     assert "DENSE [0.0, 2.0, 0.0]" in done.stdout, done.stderr[-2000:]
+    assert "WORKER cohortspark" in done.stdout, done.stderr[-2000:]
