@@ -17,7 +17,7 @@ from cohortspark.operators.metrics import classification_metrics, roc_auc, roc_c
 from cohortspark.operators.sampling import bag_samples
 from cohortspark.plans import mortality as m
 from cohortspark.sources.outputs import job_dir, write_table
-from cohortspark.sources.svmlight import parse_sample_lines
+from cohortspark.sources.svmlight import line_entries
 
 N_MODELS = 10
 RATIO = 0.5
@@ -27,14 +27,9 @@ SEED = 6505
 def sample_entries(samples: DataFrame, key: str) -> DataFrame:
     """(key, label, features) per sample line, features as printed (six decimals).
 
-    Lines are keyed by (key, label), so an entity with two labels keeps two samples.
+    Each line is read where it lies, so an entity with two labels keeps two samples.
     """
-    pairs = parse_sample_lines(samples, key)
-    entries = pairs.groupBy(key, "label").agg(F.array_sort(F.collect_list(F.struct("idx", "value"))).alias("features"))
-    empty = F.array().cast("array<struct<idx:int,value:double>>")
-    return samples.select(key, "label").join(entries, [key, "label"], "left").select(
-        key, "label", F.coalesce("features", empty).alias("features")
-    )
+    return samples.select(key, "label", line_entries().alias("features"))
 
 
 def bagged(samples: DataFrame, n_models: int = N_MODELS, ratio: float = RATIO) -> DataFrame:
@@ -50,13 +45,7 @@ def store_weights(weights: DataFrame, path: str) -> DataFrame:
 def run_ensemble(spark: SparkSession, root: str, out_dir: str, eta: float = 0.01, mu: float = 0.0) -> dict[str, DataFrame]:
     samples = m.run_mortality_features(*m.event_inputs(spark, root), f"{out_dir}/features")["samples"]
     bags = write_table(bagged(samples), f"{out_dir}/bags")
-    weights = train_sgd_ensemble(
-        bags.join(sample_entries(bags.select("patient_id", "label", "sample").distinct(), "patient_id").drop("label"), "patient_id"),
-        "patient_id",
-        eta=eta,
-        mu=mu,
-        seed=SEED,
-    )
+    weights = train_sgd_ensemble(bags.withColumn("features", line_entries()), "patient_id", eta=eta, mu=mu, seed=SEED)
     weights = store_weights(weights, f"{out_dir}/weights")
     test = sample_entries(samples.where(F.col("split") == "test"), "patient_id")
     scores = write_table(score_ensemble(test, weights, "patient_id", N_MODELS), f"{out_dir}/test_scores")
@@ -76,8 +65,7 @@ def sgd_ensemble_weights(spark: SparkSession, root: str) -> DataFrame:
     """Member weights, stored as a table under the job folder and read back."""
     out = job_dir(spark, "sgd_ensemble_weights", root)
     bags = write_table(bagged(m.mortality_samples_of(*m.event_inputs(spark, root))), f"{out}/bags")
-    entries = sample_entries(bags.select("patient_id", "label", "sample").distinct(), "patient_id").drop("label")
-    weights = train_sgd_ensemble(bags.join(entries, "patient_id"), "patient_id", seed=SEED)
+    weights = train_sgd_ensemble(bags.withColumn("features", line_entries()), "patient_id", seed=SEED)
     return store_weights(weights, f"{out}/weights")
 
 

@@ -133,3 +133,13 @@ def test_ensemble_job_scores_every_test_patient(spark, sf0001):
     assert scores.count() == tests
     assert scores.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     assert all(math.isfinite(r.weight) for r in out["weights"].collect())
+
+
+def test_sample_lines_are_read_where_they_lie(spark):
+    rows = [(1, 0, "0 0:0.500000 3:1.250000"), (1, 1, "1 2:1.000000"), (2, 0, "0")]
+    entries = e.sample_entries(spark.createDataFrame(rows, "patient_id long, label int, sample string"), "patient_id")
+    assert [(r.patient_id, r.label, [tuple(x) for x in r.features]) for r in entries.collect()] == [
+        (1, 0, [(0, 0.5), (3, 1.25)]), (1, 1, [(2, 1.0)]), (2, 0, []),
+    ]
+    plan = entries._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
