@@ -24,7 +24,7 @@ from cohortspark.operators.features import (
     max_scale,
 )
 from cohortspark.functions.columns import sparse_text
-from cohortspark.sources.outputs import job_dir, write_table
+from cohortspark.sources.outputs import job_dir, output_root, write_table
 from cohortspark.sources.svmlight import parse_sample_lines, write_sample_text
 from cohortspark.sources.tables import read_table
 
@@ -67,11 +67,17 @@ def labelled_samples(scaled: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def mortality_samples_of(events: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Lazy form of the mortality feature job: (patient_id, label, sample, split)."""
+    """The mortality feature job without stored stages: (patient_id, label, sample, split).
+
+    Events are windowed and counted once. The counts are kept, as the vocabulary, the largest counts, the labels and the
+    samples all come from them: every patient in the window has a count.
+    """
+    output_root(events.sparkSession)
     windowed = co.windowed_events(events, outcomes)
-    counts = event_counts(windowed)
+    kept = windowed.groupBy("patient_id", "event_id").agg(F.count("*").alias("count"), F.max("label").alias("label")).checkpoint()
+    counts = kept.drop("label")
     vocab = build_vocabulary(counts, "event_id")
-    labels = windowed.select("patient_id", "label").distinct()
+    labels = kept.select("patient_id", "label").distinct()
     return labelled_samples(scaled_triples(counts, vocab), labels).withColumn("split", _split("patient_id"))
 
 

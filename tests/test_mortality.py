@@ -120,3 +120,8 @@ def test_events_of_a_large_patient_spread_over_tasks(spark):
     finally:
         for name, value in kept.items():
             spark.conf.set(name, value)
+
+
+def test_samples_count_the_events_once(spark, odd):
+    samples = m.mortality_samples_of(*m.event_inputs(spark, odd))
+    assert not samples.inputFiles()  # all that is left to do reads the kept counts
