@@ -189,3 +189,11 @@ def test_standardizing_passes_no_rows_through_python(matrix):
 def test_cells_out_of_order_and_missing_entries_are_densified(spark):
     rows = spark.createDataFrame([(0, [(2, 5.0), (0, 1.0)]), (1, []), (2, None)], "k int, e array<struct<idx:int,value:double>>")
     assert [r.d for r in rows.orderBy("k").select(densify("e", 4).alias("d")).collect()] == [[1.0, 0.0, 5.0, 0.0], [0.0] * 4, [0.0] * 4]
+
+
+def test_nmf_stores_no_rows_from_round_to_round(spark, matrix):
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    few = nmf(matrix["entries"], "member_id", matrix["size"], max_iter=7, tol=0, checkpoint_every=3)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+    whole = nmf(matrix["entries"], "member_id", matrix["size"], max_iter=7, tol=0, checkpoint_every=100)
+    assert np.allclose(_dense(few.rows, "w"), _dense(whole.rows, "w"), rtol=1e-9)
