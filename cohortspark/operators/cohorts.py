@@ -62,9 +62,14 @@ def with_patient_rows(events: DataFrame, patients: DataFrame) -> DataFrame:
     key differs from that of the aggregation behind ``patients``, both sides are shuffled for the join alone,
     and adaptive execution can split what is still too large.
     """
-    dealt = events.withColumn("_bucket", F.pmod(F.xxhash64(*events.columns), F.lit(BUCKETS)).cast("int"))
+    return _dealt_join(events, patients, events.columns).drop("_bucket")
+
+
+def _dealt_join(events: DataFrame, patients: DataFrame, by: list[str]) -> DataFrame:
+    """The join on ``patient_id`` and ``_bucket``, which follows from the columns ``by`` of an event."""
+    dealt = events.withColumn("_bucket", F.pmod(F.xxhash64(*by), F.lit(BUCKETS)).cast("int"))
     repeated = patients.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(BUCKETS - 1))))
-    return dealt.join(repeated, ["patient_id", "_bucket"]).drop("_bucket")
+    return dealt.join(repeated, ["patient_id", "_bucket"])
 
 
 def alive_events(events: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -291,3 +296,16 @@ def windowed_events(events: DataFrame, outcomes: DataFrame, days: int = 2000, pr
     index = index_dates(events, outcomes, prediction_days)
     candidates = events.where(F.col("event_id").isNotNull() & F.col("value").isNotNull())
     return observation_window(indexed_events(candidates, index), days)
+
+
+def windowed_counts(events: DataFrame, outcomes: DataFrame, days: int = 2000, prediction_days: int = 30) -> DataFrame:
+    """Rows per patient and code inside the observation window: (patient_id, event_id, count, label).
+
+    The bucket follows from the code, so all events of a patient and code meet in the join and are counted where they
+    lie. The events are shuffled once, not again for the counts.
+    """
+    index = index_dates(events, outcomes, prediction_days)
+    valued = events.where(F.col("event_id").isNotNull() & F.col("value").isNotNull()).select("patient_id", "event_id", "time")
+    inside = _dealt_join(valued, index, ["event_id"]).where(F.date_diff("index_date", "time").between(0, days))
+    counted = inside.groupBy("patient_id", "_bucket", "event_id").agg(F.count("*").alias("count"), F.max("label").alias("label"))
+    return counted.drop("_bucket")

@@ -73,8 +73,7 @@ def mortality_samples_of(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     samples all come from them: every patient in the window has a count.
     """
     output_root(events.sparkSession)
-    windowed = co.windowed_events(events, outcomes)
-    kept = windowed.groupBy("patient_id", "event_id").agg(F.count("*").alias("count"), F.max("label").alias("label")).checkpoint()
+    kept = co.windowed_counts(events, outcomes).checkpoint()
     counts = kept.drop("label")
     vocab = build_vocabulary(counts, "event_id")
     labels = kept.select("patient_id", "label").distinct()
@@ -187,17 +186,17 @@ def windowed_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_feature_counts(spark: SparkSession, root: str) -> DataFrame:
-    counts = event_counts(co.windowed_events(*event_inputs(spark, root)))
+    counts = co.windowed_counts(*event_inputs(spark, root)).drop("label")
     return counts.select("patient_id", "event_id", F.col("count").alias("events"))
 
 
 def event_vocabulary(spark: SparkSession, root: str) -> DataFrame:
-    counts = event_counts(co.windowed_events(*event_inputs(spark, root)))
+    counts = co.windowed_counts(*event_inputs(spark, root)).drop("label")
     return build_vocabulary(counts, "event_id")
 
 
 def scaled_event_features(spark: SparkSession, root: str) -> DataFrame:
-    counts = event_counts(co.windowed_events(*event_inputs(spark, root)))
+    counts = co.windowed_counts(*event_inputs(spark, root)).drop("label")
     return scaled_triples(counts, build_vocabulary(counts, "event_id"))
 
 
@@ -226,7 +225,7 @@ def survival_curve(spark: SparkSession, root: str) -> DataFrame:
 def code_mortality_association(spark: SparkSession, root: str) -> DataFrame:
     """How having a code inside the observation window goes with death."""
     events, outcomes = event_inputs(spark, root)
-    return oc.code_associations(event_counts(co.windowed_events(events, outcomes)), outcomes)
+    return oc.code_associations(co.windowed_counts(events, outcomes).drop("label"), outcomes)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

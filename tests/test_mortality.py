@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from oracle import assert_same
@@ -125,3 +126,20 @@ def test_events_of_a_large_patient_spread_over_tasks(spark):
 def test_samples_count_the_events_once(spark, odd):
     samples = m.mortality_samples_of(*m.event_inputs(spark, odd))
     assert not samples.inputFiles()  # all that is left to do reads the kept counts
+
+
+def test_events_are_shuffled_once_for_the_counts(spark, odd):
+    events, outcomes = m.event_inputs(spark, odd)
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        counted = co.windowed_counts(events, outcomes)
+        plan = counted._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning(patient_id" in plan and not re.search(r"Exchange hashpartitioning\([^)]*event_id", plan)
+        again = m.event_counts(co.windowed_events(events, outcomes))
+        rows = lambda df: sorted(map(tuple, df.select("patient_id", "event_id", "count").collect()))
+        assert rows(counted) == rows(again)
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
