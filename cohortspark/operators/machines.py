@@ -46,7 +46,8 @@ class Kernel:
         if self.name == "linear":
             return products
         if self.name == "poly":
-            return (self.gamma * products) ** 3
+            scaled = self.gamma * products
+            return scaled * scaled * scaled  # many times faster than a power
         if self.name == "sigmoid":
             return np.tanh(self.gamma * products)
         if self.name == "rbf":
@@ -84,8 +85,11 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     return batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
 
 
-def _summed(data: DataFrame, fits: list[Fitted], part: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> list[np.ndarray]:
-    """For each machine the sum over its training rows of ``part`` (machine's number, mapped rows, labels as ±1)."""
+def _summed(data: DataFrame, fits: list[Fitted], part: Callable[[int, np.ndarray, np.ndarray], np.ndarray], turned: bool = True) -> list[np.ndarray]:
+    """For each machine the sum over its training rows of ``part`` (machine's number, mapped rows, labels as ±1).
+
+    Without ``turned``, ``part`` gets the rows' kernel values with the landmarks instead of the mapped rows.
+    """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -97,7 +101,8 @@ def _summed(data: DataFrame, fits: list[Fitted], part: Callable[[int, np.ndarray
             for k, fit in enumerate(fits):
                 kernel = fit.machine.kernel
                 if kernel not in mapped:
-                    mapped[kernel] = kernel.between(x, fit.landmarks) @ fit.turn
+                    values = kernel.between(x, fit.landmarks)
+                    mapped[kernel] = values @ fit.turn if turned else values
                 mine = fold != fit.machine.held_out
                 sums[k] = sums.get(k, 0) + part(k, mapped[kernel][mine], y[mine])
         yield pa.RecordBatch.from_pydict({"machine": pa.array(list(sums), pa.int32()), "sums": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
@@ -133,11 +138,13 @@ def fit_machines(train: DataFrame, machines: list[Machine], key: str = "patno",
     fold = F.col("fold").cast("int") if "fold" in train.columns else F.lit(0)
     data = train.select(vector_to_array("features").alias("x"), (F.col("label") * 2.0 - 1).alias("y"), fold.alias("fold"), keyed_uniform(seed, key).alias("u")).persist()
     marks = np.array([r["x"] for r in data.orderBy("u", "x").limit(landmarks).select("x").collect()])
-    fits = []
+    fits, turns = [], {}
     for machine in machines:
-        values, vectors = np.linalg.eigh(machine.kernel.between(marks, marks))
-        kept = values > 1e-9 * max(values.max(), 1e-300)  # a sigmoid kernel has negative ones
-        turn = vectors[:, kept] / np.sqrt(values[kept])
+        if machine.kernel not in turns:
+            values, vectors = np.linalg.eigh(machine.kernel.between(marks, marks))
+            kept = values > 1e-9 * max(values.max(), 1e-300)  # a sigmoid kernel has negative ones
+            turns[machine.kernel] = vectors[:, kept] / np.sqrt(values[kept])
+        turn = turns[machine.kernel]
         fits.append(Fitted(machine, marks, turn, np.zeros(turn.shape[1]), 0.0, 1.0 if machine.nu is None else 0.0))
     free = [m.nu is not None for m in machines]
     stand = lambda k: np.concatenate([fits[k].weights, [fits[k].offset, fits[k].margin]])
@@ -149,7 +156,8 @@ def fit_machines(train: DataFrame, machines: list[Machine], key: str = "patno",
             towards = np.column_stack([-y[:, None] * mapped, -y, np.ones(len(y))])
             inside = towards @ now[k]
             curve = _curvature(inside, widths[k], step % 2 == 0)
-            return np.concatenate([[len(y)], towards.T @ np.clip(inside / widths[k], 0, 1), ((towards * curve[:, None]).T @ towards).ravel()])
+            bent = towards[curve > 0] * np.sqrt(curve[curve > 0])[:, None]  # often few rows
+            return np.concatenate([[len(y)], towards.T @ np.clip(inside / widths[k], 0, 1), (bent.T @ bent).ravel()])
 
         moves, weights = [], []
         for k, sums in enumerate(_summed(data, fits, slopes)):
@@ -166,13 +174,12 @@ def fit_machines(train: DataFrame, machines: list[Machine], key: str = "patno",
             moves.append(-np.linalg.lstsq(curve, slope, rcond=None)[0])
             weights.append(weight)
 
-        def losses(k: int, mapped: np.ndarray, y: np.ndarray) -> np.ndarray:
-            values = np.column_stack([mapped, np.ones(len(y))])
+        def losses(k: int, values: np.ndarray, y: np.ndarray) -> np.ndarray:
             tried = now[k][:, None] + moves[k][:, None] * np.append(STEPS, 0)
-            decided = values @ tried[:-1]
+            decided = values @ (fits[k].turn @ tried[:-2]) + tried[-2]
             return np.concatenate([_rounded(tried[-1] - y[:, None] * decided, widths[k]).sum(0), decided.sum(0), (decided**2).sum(0), [len(y)]])
 
-        for k, sums in enumerate(_summed(data, fits, losses)):
+        for k, sums in enumerate(_summed(data, fits, losses, turned=False)):
             n = len(STEPS) + 1
             tried = now[k][:, None] + moves[k][:, None] * np.append(STEPS, 0)
             value = (tried[:-2] ** 2).sum(0) / 2 + weights[k] * sums[:n] - (machines[k].nu * tried[-1] if free[k] else 0)

@@ -26,6 +26,17 @@ from cohortspark.operators.machines import SEED, Kernel, Machine, decisions, fit
 from cohortspark.session import ship_library
 
 COUNTS = "setting string, tp long, fn long, tn long, fp long"
+LEAST_PART, LARGEST_PART = 5_000, 100_000  # rows
+
+
+def spread(rows: DataFrame, key: str = "patno") -> DataFrame:
+    """The rows dealt over all cores, for fits that pass over them many times.
+
+    A stored table of some megabytes is read by a single task, and so would be every pass. Few rows stay as they are.
+    """
+    n = rows.count()
+    parts = max(min(rows.sparkSession.sparkContext.defaultParallelism, n // LEAST_PART), n // LARGEST_PART)
+    return rows.repartition(parts, key, "label") if parts > 1 else rows
 
 
 @dataclass(frozen=True)
@@ -134,11 +145,12 @@ def counts_of(scored: DataFrame, by: str) -> DataFrame:
 def tune_machines(folded: DataFrame, machines: dict[str, Machine], folds: int) -> DataFrame:
     """Held-out counts of named support vector machines, over all folds: setting, fold and counts."""
     tasks = [(name, Machine(m.kernel, m.C, m.nu, hold)) for name, m in machines.items() for hold in range(folds)]
-    fits = fit_machines(folded, [m for _, m in tasks])
-    settings = F.array(*[F.struct(F.lit(name).alias("setting"), F.lit(m.held_out).alias("held")) for name, m in tasks])
-    decided = folded.select("label", "fold", F.posexplode(decisions(vector_to_array("features"), fits)).alias("k", "d"))
-    scored = decided.withColumn("s", F.get(settings, "k")).where(F.col("fold") == F.col("s.held"))
-    scored = scored.select("label", F.struct("s.setting", "fold").alias("of"), (F.col("d") > 0).cast("int").alias("prediction"))
+    distinct = list(dict.fromkeys(m for _, m in tasks))  # equal machines are fitted once
+    fits = fit_machines(folded, distinct)
+    settings = F.array(*[F.struct(F.lit(name).alias("setting"), F.lit(m.held_out).alias("held"), F.lit(distinct.index(m)).alias("k")) for name, m in tasks])
+    decided = folded.select("label", "fold", decisions(vector_to_array("features"), fits).alias("d"))
+    scored = decided.select("label", "fold", "d", F.explode(F.filter(settings, lambda s: s["held"] == F.col("fold"))).alias("s"))
+    scored = scored.select("label", F.struct("s.setting", "fold").alias("of"), (F.get("d", F.col("s.k")) > 0).cast("int").alias("prediction"))
     return counts_of(scored, "of").select("of.setting", "of.fold", "tp", "fn", "tn", "fp")
 
 
@@ -173,4 +185,4 @@ def best_settings(scores: DataFrame) -> DataFrame:
 
 def kernel_machines(kernels: list[str], gammas: list[float], C: float | None = None, nu: float | None = None) -> dict[str, Machine]:
     """A machine for each kernel and gamma, by name; gamma makes no difference to the linear kernel."""
-    return {f"kernel={k}, gamma={g:.4g}": Machine(Kernel(k, g), C, nu) for k in kernels for g in gammas}
+    return {f"kernel={k}, gamma={g:.4g}": Machine(Kernel(k) if k == "linear" else Kernel(k, g), C, nu) for k in kernels for g in gammas}

@@ -11,6 +11,7 @@ of six model families.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml.functions import vector_to_array
@@ -93,22 +94,34 @@ SVM_ITERATIONS = {
 }
 
 
-def grid_search(folded: DataFrame, folder: str) -> DataFrame:
-    """(family, setting, auc, spread): the cross-validated score of every setting of the search space."""
+def grid_search(folded: DataFrame, folder: str, dealt: DataFrame | None = None) -> DataFrame:
+    """(family, setting, auc, spread): the cross-validated score of every setting of the search space.
+
+    ``dealt`` holds the same rows in more parts. Forests are many fits at a time, each with sums for every node in every
+    task, so they take few large parts. The other fits pass over the rows again and again and need all cores for a pass.
+    """
+    rows = folded if dealt is None else dealt
     n = folded.groupBy("label").count().agg(F.sum("count").alias("rows"), F.min("count").alias("least")).head()
     width = len(folded.select(vector_to_array("features").alias("x")).first()["x"])
     nu = min(0.5, 2 * 0.95 * n["least"] / n["rows"])  # folds may hold slightly fewer rows of the smaller class
-    parts = []
-    for hold in range(FOLDS):
-        parts.append(tuning.tune_forests(folded, TREES, hold, folder).withColumn("family", F.lit("tree")))
-        parts.append(tuning.tune_forests(folded, FORESTS, hold, folder).withColumn("family", F.lit("forest")))
-        parts.append(tuning.tune_logistic(folded, ITERATIONS, hold).withColumn("family", F.lit("logistic")))
-        squared = cf.squared_hinge_svm()(folded.where(F.col("fold") != hold))(folded.where(F.col("fold") == hold))
-        parts.append(tuning.counts_of(squared.withColumn("setting", F.lit("loss=squared_hinge")), "setting").withColumn("family", F.lit("linear_svm")))
+
+    def fold_counts(hold: int) -> list[DataFrame]:
+        squared = cf.squared_hinge_svm()(rows.where(F.col("fold") != hold))(rows.where(F.col("fold") == hold))
+        return [
+            tuning.tune_forests(folded, TREES, hold, folder).withColumn("family", F.lit("tree")),
+            tuning.tune_forests(folded, FORESTS, hold, folder).withColumn("family", F.lit("forest")),
+            tuning.tune_logistic(rows, ITERATIONS, hold).withColumn("family", F.lit("logistic")),
+            tuning.counts_of(squared.withColumn("setting", F.lit("loss=squared_hinge")), "setting").withColumn("family", F.lit("linear_svm")),
+        ]
+
     kernels = tuning.kernel_machines(KERNELS, GAMMAS, C=1.0)
     free = tuning.kernel_machines(KERNELS, [1 / width], nu=nu)
     both = {("kernel_svm", k): m for k, m in kernels.items()} | {("nu_svm", k): m for k, m in free.items()}
-    machines = tuning.tune_machines(folded, {f"{family}:{k}": m for (family, k), m in both.items()}, FOLDS)
+    # A fit is a chain of short jobs. Side by side, some keep the cores busy while others wait.
+    with ThreadPoolExecutor(FOLDS + 1) as pool:
+        fitted = pool.submit(tuning.tune_machines, rows, {f"{family}:{k}": m for (family, k), m in both.items()}, FOLDS)
+        parts = [part for parts in pool.map(fold_counts, range(FOLDS)) for part in parts]
+        machines = fitted.result()
     parts.append(machines.withColumn("family", F.split("setting", ":")[0]).withColumn("setting", F.split("setting", ":")[1]))
     every = reduce(lambda a, b: a.unionByName(b), [p.select("family", "setting", "tp", "fn", "tn", "fp") for p in parts])
     limits = F.array(F.lit(None).cast("int"))
@@ -177,6 +190,8 @@ def hyperparameter_grid_search(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "hyperparameter_grid_search", root)
     rows, _, _ = study_design(spark, root, out)
     folded = write_table(training_folds(rows), f"{out}/folded_training_rows").persist()
-    scores = write_table(grid_search(folded, f"{out}/forests"), f"{out}/all_settings")
+    dealt = tuning.spread(folded).persist()
+    scores = write_table(grid_search(folded, f"{out}/forests", dealt), f"{out}/all_settings")
+    dealt.unpersist()
     folded.unpersist()
     return tuning.best_settings(scores)
