@@ -2,10 +2,16 @@
 
 Instants are ISO-8601 strings converted to UTC; rows that cannot be read
 are set aside with a reason instead of failing the job.
+
+The operators that split a raw table return readable and rejected rows, both
+taken from the same parsed rows. A job that needs both passes ``keep``, which
+gets the parsed rows and returns them stored, so that they are parsed once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,50 +19,58 @@ from cohortspark.functions.columns import parse_decimal, parse_instant
 from cohortspark.operators.ordering import numbered_within
 
 
-def clean_medications(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def _as_is(parsed: DataFrame) -> DataFrame:
+    return parsed
+
+
+def _rejected(tagged: DataFrame, raw: DataFrame) -> DataFrame:
+    return tagged.where(F.col("_reason").isNotNull()).select(*raw.columns, F.col("_reason").alias("reason"))
+
+
+def clean_medications(raw: DataFrame, keep: Keep = _as_is) -> tuple[DataFrame, DataFrame]:
     """(member_id, order_ts, medicine lower-cased, blanks kept) plus rejected rows with a reason."""
-    ts = parse_instant("order_date")
-    reason = F.when(ts.isNull(), F.lit("unparsable order_date")).when(
+    reason = F.when(F.col("_ts").isNull(), F.lit("unparsable order_date")).when(
         F.col("drug_name").isNull(), F.lit("missing drug_name")
     )
-    tagged = raw.withColumn("_reason", reason)
+    tagged = keep(raw.withColumn("_ts", parse_instant("order_date")).withColumn("_reason", reason))
     valid = tagged.where(F.col("_reason").isNull()).select(
-        "member_id", ts.alias("order_ts"), F.lower("drug_name").alias("medicine")
+        "member_id", F.col("_ts").alias("order_ts"), F.lower("drug_name").alias("medicine")
     )
-    rejected = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    return valid, rejected
+    return valid, _rejected(tagged, raw)
 
 
-def clean_labs(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_labs(raw: DataFrame, keep: Keep = _as_is) -> tuple[DataFrame, DataFrame]:
     """(member_id, result_ts, test_name unchanged, value) plus rejected rows with a reason.
 
     The value is the result with thousands commas removed, read as a finite
     decimal number; empty, 'NaN' and word results are rejected.
     """
-    ts = parse_instant("date_resulted")
-    value = parse_decimal(F.regexp_replace("numeric_result", ",", ""))
-    reason = F.when(ts.isNull(), F.lit("unparsable date_resulted")).when(
-        value.isNull(), F.lit("non-numeric result")
+    value = parse_decimal(F.replace("numeric_result", F.lit(","), F.lit("")))
+    reason = F.when(F.col("_ts").isNull(), F.lit("unparsable date_resulted")).when(
+        F.col("_value").isNull(), F.lit("non-numeric result")
     )
-    tagged = raw.withColumn("_reason", reason)
+    parsed = raw.withColumns({"_ts": parse_instant("date_resulted"), "_value": value})
+    tagged = keep(parsed.withColumn("_reason", reason))
     valid = tagged.where(F.col("_reason").isNull()).select(
-        "member_id", ts.alias("result_ts"), F.col("result_name").alias("test_name"), value.alias("value")
+        "member_id", F.col("_ts").alias("result_ts"), F.col("result_name").alias("test_name"), F.col("_value").alias("value")
     )
-    rejected = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    return valid, rejected
+    return valid, _rejected(tagged, raw)
 
 
-def encounter_diagnoses(encounters: DataFrame, dx: DataFrame) -> tuple[DataFrame, DataFrame]:
+def encounter_diagnoses(encounters: DataFrame, dx: DataFrame, keep: Keep = _as_is) -> tuple[DataFrame, DataFrame]:
     """(member_id, dx_ts, code) per diagnosis row of a known encounter with a readable instant.
 
     Also returns the encounters whose instant cannot be read. Codes naming an
     unknown encounter and encounters without codes give no row.
     """
-    enc = encounters.select("encounter_id", "member_id", parse_instant("encounter_datetime").alias("dx_ts"))
-    rejected = encounters.where(parse_instant("encounter_datetime").isNull()).withColumn(
-        "reason", F.lit("unparsable encounter_datetime")
-    )
-    joined = dx.join(enc.where(F.col("dx_ts").isNotNull()), "encounter_id", "inner")
+    reason = F.when(F.col("_ts").isNull(), F.lit("unparsable encounter_datetime"))
+    tagged = keep(encounters.withColumn("_ts", parse_instant("encounter_datetime")).withColumn("_reason", reason))
+    known = tagged.where(F.col("_reason").isNull()).select("encounter_id", "member_id", F.col("_ts").alias("dx_ts"))
+    rejected = _rejected(tagged, encounters)
+    joined = dx.join(known, "encounter_id", "inner")
     return joined.select("member_id", "dx_ts", "code"), rejected
 
 

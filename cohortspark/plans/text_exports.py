@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.operators import clinical as cl
@@ -20,14 +21,27 @@ def exported(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def clinical_timeline(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Load orders, labs and encounter diagnoses into one numbered timeline per member; unreadable rows are written aside with a reason."""
+    """Load orders, labs and encounter diagnoses into one numbered timeline per member; unreadable rows are written aside with a reason.
+
+    The rejected rows, the ranges of the timeline and its rows all come from the parsed rows. Those stay on the
+    executors' disks until the timeline is written, so orders, labs and encounters are read and parsed once.
+    """
+    kept: list[DataFrame] = []
+
+    def keep(parsed: DataFrame) -> DataFrame:
+        kept.append(parsed.persist(StorageLevel.DISK_ONLY))
+        return parsed
+
     tables = {name: exported(spark, folder, name) for name in CLINICAL_TABLES}
-    meds, meds_bad = cl.clean_medications(tables["medication_orders"])
-    labs, labs_bad = cl.clean_labs(tables["lab_results"])
-    dx, encounters_bad = cl.encounter_diagnoses(tables["encounters"], tables["encounter_dx"])
+    meds, meds_bad = cl.clean_medications(tables["medication_orders"], keep)
+    labs, labs_bad = cl.clean_labs(tables["lab_results"], keep)
+    dx, encounters_bad = cl.encounter_diagnoses(tables["encounters"], tables["encounter_dx"], keep)
     for name, bad in (("medication_orders", meds_bad), ("lab_results", labs_bad), ("encounters", encounters_bad)):
         write_table(bad, f"{out}/rejected/{name}")
-    return write_table(cl.clinical_timeline(meds, labs, dx), f"{out}/timeline")
+    timeline = write_table(cl.clinical_timeline(meds, labs, dx), f"{out}/timeline")
+    for parsed in kept:
+        parsed.unpersist()
+    return timeline
 
 
 def merge_all_exam_forms(spark: SparkSession, folder: str, out: str) -> DataFrame:

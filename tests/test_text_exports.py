@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.operators.clinical import clinical_timeline
 from cohortspark.plans import biomarker, phenotype, text_exports
-from cohortspark.sources.tables import read_table
+from cohortspark.sources.tables import SCHEMAS, read_table
 from cohortspark.sources.text import export_text, read_export
 
 
@@ -37,6 +37,43 @@ def test_jobs_from_text_equal_jobs_from_tables(spark, odd, tmp_path):
     assert merged.select("testname").distinct().count() == sum(map(len, text_exports.rs.FORM_MEASURES.values()))
 
 
+def test_the_timeline_parses_each_text_once(spark, tmp_path, monkeypatch):
+    # Made-up records: null keys and names, repeated rows, unreadable dates and results.
+    labs = [(1, "2010-01-01T00:00:00Z", "a", "1,200", "u"), (None, "2010-01-01T00:00:00Z", None, "-.5", None), (1, "2010-02-30T00:00:00Z", "b", "x", None)]
+    labs += [(2, None, "a", "1", "u"), (2, "2010-01-01T01:00:00+01:00", "a", "NaN", ""), (2, "2010-01-01T00:00:00Z", "a", None, ""), labs[0]]
+    tables = {
+        "lab_results": labs,
+        "medication_orders": [(1, "2009-01-01T00:00:00Z", "Insulin ", 1), (1, "", "x", None), (3, "2009-01-01T00:00:00Z", None, 2)],
+        "encounters": [(7, 1, "2011-01-01T00:00:00Z", "f"), (None, 1, "2011-01-01T00:00:00Z", "f"), (8, 1, "soon", None)],
+        "encounter_dx": [(7, "250.00"), (7, None), (8, "250.00"), (None, "250.00")],
+    }
+    for name, rows in tables.items():
+        export_text(spark.createDataFrame(rows, SCHEMAS[name]), f"{tmp_path}/text/{name}")
+    read = {name: spark.sparkContext.accumulator(0) for name in tables}
+
+    def counted(spark, folder, name, exported=text_exports.exported):
+        def passed_on(batches, rows=read[name]):
+            for batch in batches:
+                rows.add(batch.num_rows)
+                yield batch
+
+        return exported(spark, folder, name).mapInArrow(passed_on, SCHEMAS[name])
+
+    monkeypatch.setattr(text_exports, "exported", counted)
+    timeline = text_exports.clinical_timeline(spark, f"{tmp_path}/text", f"{tmp_path}/out")
+    assert [read[name].value for name in ("lab_results", "medication_orders", "encounters")] == [7, 3, 3]
+    # The record without a member has no place in a timeline.
+    found = timeline.select("member_id", "seq", F.year("record_ts"), "kind", "code", "value").collect()
+    assert normalized(found) == normalized([
+        (1, 1, 2009, "med", "insulin ", None), (1, 2, 2010, "lab", "a", 1200.0), (1, 3, 2010, "lab", "a", 1200.0),
+        (1, 4, 2011, "dx", None, None), (1, 5, 2011, "dx", "250.00", None),
+    ])
+    rejected = lambda name: sorted(r["reason"] for r in spark.read.parquet(f"{tmp_path}/out/rejected/{name}").collect())
+    assert rejected("lab_results") == ["non-numeric result"] * 2 + ["unparsable date_resulted"] * 2
+    assert rejected("medication_orders") == ["missing drug_name", "unparsable order_date"]
+    assert rejected("encounters") == ["unparsable encounter_datetime"]
+
+
 def test_a_large_patient_is_numbered_by_many_tasks(spark):
     at = dt.datetime(2010, 1, 1)
     labs = spark.range(20000).select(
