Compute fingerprints of op6_prefix_hash_fingerprints with fewer array passes

Symptom: the query spent nine tenths of its CPU time in Python, most of it on fingerprints.
Evidence: half of a fingerprint's time went to np.unique over all spans of texts that repeat themselves, the rest to index arrays and repeated reductions; 624 CPU seconds a GB at 0.51 GB, 561 of them in Python.
Fix: repeated spans are found in sorted hashes and only the smallest are kept; spans of one width are slices, and a hash is reduced once for each product.
Effect: at 0.6 GB of input CPU 616 -> 469 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5855 -> 3202 s, shuffle 8.80 -> 8.80 GB, spill 0.00 -> 0.00 GB, read 24.16 -> 24.16 GB, longest task 54 -> 26 s, peak JVM execution memory of a task 338 -> 338 MB; with hot keys, at 0.6 GB of input CPU 338 -> 280 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -28,10 +28,15 @@ RANGE_BYTES = 32 << 20
 
 
 def _reduced(x: np.ndarray) -> np.ndarray:
-    """x modulo PRIME for x below 2**62."""
-    x = (x & np.uint64(PRIME)) + (x >> np.uint64(31))
-    x = (x & np.uint64(PRIME)) + (x >> np.uint64(31))
-    return np.where(x >= PRIME, x - np.uint64(PRIME), x)
+    """x modulo PRIME for x below PRIME**2."""
+    x = (x & np.uint64(PRIME)) + (x >> np.uint64(31))  # below 2 * PRIME
+    return np.minimum(x, x - np.uint64(PRIME))  # a difference below 0 wraps to a large number
+
+
+def _difference(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """x - y modulo PRIME for x and y below PRIME."""
+    x = x - y
+    return np.minimum(x, x + np.uint64(PRIME))
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -45,7 +50,7 @@ _TABLES = [(_powers(b, RUN_BYTES), _powers(pow(b, -1, PRIME), RUN_BYTES)) for b
 
 
 class PrefixHashes:
-    """Prefix hashes of a byte array; spans are given by arrays of places."""
+    """Prefix hashes of a byte array; spans are given by arrays or slices of places."""
 
     def __init__(self, data: np.ndarray):
         n = len(data)
@@ -57,11 +62,9 @@ class PrefixHashes:
             np.cumsum(_reduced(value * up[:n]), out=sums[1:])
             self.sums.append(_reduced(sums))
 
-    def span(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    def span(self, begin: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
         """The hashes of the spans from ``begin`` up to ``end``."""
-        first, second = [
-            _reduced(_reduced(s[end] + np.uint64(PRIME) - s[begin]) * down[begin]) for s, (_, down) in zip(self.sums, self.tables)
-        ]
+        first, second = [_reduced(_difference(s[end], s[begin]) * down[begin]) for s, (_, down) in zip(self.sums, self.tables)]
         return first << np.uint64(31) | second
 
 
@@ -75,6 +78,28 @@ def common_extensions(a: PrefixHashes, at_a: np.ndarray, room_a: np.ndarray, b:
     return low
 
 
+def _smallest(hashes: np.ndarray) -> np.ndarray:
+    """The KEPT smallest hashes among the spans of a text, ascending.
+
+    A passage that a text repeats counts as often: the k-th occurrence of a span hashes apart from the others.
+    """
+    hashes = np.sort(hashes)
+    new = _differs_from_last(hashes)
+    least = hashes[new][:KEPT]
+    again = np.flatnonzero(~new)
+    if len(again):
+        begins = np.flatnonzero(new)
+        turn = again - begins[np.cumsum(new)[again] - 1]
+        repeated = mixed(hashes[again].astype(np.uint64) << np.uint64(32) | turn.astype(np.uint64)) >> np.uint64(32)
+        least = np.sort(np.concatenate([least, repeated.astype(np.uint32)]))
+        least = least[_differs_from_last(least)][:KEPT]
+    return least
+
+
+def _differs_from_last(x: np.ndarray) -> np.ndarray:
+    return np.concatenate([[True], x[1:] != x[:-1]])
+
+
 @F.arrow_udf(T.StringType())
 def fingerprint(texts: pa.Array) -> pa.Array:
     """The KEPT smallest span hashes of each text in hexadecimal, ascending; empty for an empty or null text."""
@@ -84,8 +109,8 @@ def fingerprint(texts: pa.Array) -> pa.Array:
         part = data[offsets[first] : offsets[last]]
         at = offsets[first : last + 1] - offsets[first]
         hashes = PrefixHashes(part)
-        begin = np.arange(max(0, len(part) - SPAN + 1))
-        spans = (mixed(hashes.span(begin, begin + SPAN)) >> np.uint64(32)).astype(np.uint32)
+        n_spans = max(0, len(part) - SPAN + 1)
+        spans = (mixed(hashes.span(slice(n_spans), slice(SPAN, SPAN + n_spans))) >> np.uint64(32)).astype(np.uint32)
         sizes = np.diff(at)
         short = np.flatnonzero(sizes < SPAN)
         whole = dict(zip(short.tolist(), (mixed(hashes.span(at[short], at[short + 1])) >> np.uint64(32)).astype(">u4")))
@@ -93,15 +118,7 @@ def fingerprint(texts: pa.Array) -> pa.Array:
             if size < SPAN:
                 out.append(whole[k].tobytes().hex() if size else "")
                 continue
-            mine = np.sort(spans[start : start + size - SPAN + 1])
-            # A passage that a text repeats counts as often: the k-th occurrence of a span hashes apart from the others.
-            at_first = np.flatnonzero(np.concatenate([[True], mine[1:] != mine[:-1]]))
-            if len(at_first) < len(mine):
-                turn = np.arange(len(mine)) - np.repeat(at_first, np.diff(np.append(at_first, len(mine))))
-                again = turn > 0
-                mine[again] = mixed(mine[again].astype(np.uint64) << np.uint64(32) | turn[again].astype(np.uint64)) >> np.uint64(32)
-                mine = np.unique(mine)
-            out.append(mine[:KEPT].astype(">u4").tobytes().hex())
+            out.append(_smallest(spans[start : start + size - SPAN + 1]).astype(">u4").tobytes().hex())
     return pa.array(out, pa.string())
 
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import collections
 import hashlib
 import re
 
@@ -44,6 +45,34 @@ def test_common_extensions_equal_comparing_bytes():
         assert n == (differ[0] if len(differ) else room)
 
 
+def test_spans_of_one_width_equal_spans_at_places():
+    hashes, begin = fingerprints.PrefixHashes(np.arange(300).astype(np.uint8)), np.arange(291)
+    assert (hashes.span(slice(291), slice(10, 301)) == hashes.span(begin, begin + 10)).all()
+
+
+def fingerprint_by_hand(text):
+    """The one hash of a text shorter than a span is spelled from its low byte on."""
+    data, width = (text or "").encode(), fingerprints.SPAN
+    seen, found = collections.Counter(), set()
+    short = lambda x: int(fingerprints.mixed(np.array([x], np.uint64))[0]) >> 32
+    for at in range(max(1, len(data) - width + 1) if data else 0):
+        span = [sum((b + 1) * pow(base, k, fingerprints.PRIME) for k, b in enumerate(data[at : at + width])) % fingerprints.PRIME for base in fingerprints.BASES]
+        once = short(span[0] << 31 | span[1])
+        found.add(short(once << 32 | seen[once]) if seen[once] else once)
+        seen[once] += 1
+    order = "big" if len(data) >= width else "little"
+    return "".join(x.to_bytes(4, order).hex() for x in sorted(found)[: fingerprints.KEPT])
+
+
+def test_fingerprints_equal_those_by_hand(spark):
+    # Made-up texts: absent, empty, shorter than a span, repeating themselves, with longer characters, and longer than a run.
+    texts = [None, "", "a", "elf letters", "twelve bytes", "x" * 500, "again and again, " * 40, "ü€😀" * 9, " ".join(map(str, range(400))), "0123456789" * 3 + "end"]
+    texts += ["", None, "".join(map(str, range(52000)))]
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, text string").coalesce(1)
+    got = dict(df.select("k", fingerprints.fingerprint("text")).collect())
+    assert [got[k] for k in range(len(texts))] == [fingerprint_by_hand(t) for t in texts]
+
+
 def test_likeness_follows_shared_text(spark):
     rng = np.random.default_rng(4)
     text = lambda: " ".join(f"w{x}" for x in rng.integers(0, 10**6, 400))
