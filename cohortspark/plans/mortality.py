Count the events of scaled_event_features once and join small code tables without a shuffle

Symptom: scaled_event_features shuffled 268 MB for 0.03 GB of input.
Evidence: the windowed events were joined and counted three times, for the vocabulary, the largest counts and the result, at 109 MB each; the joins with the code tables moved another 45 MB.
Fix: the counts are kept, and the vocabulary and largest counts are stored tables of known size, so Spark broadcasts them only while they are under the session's threshold.
Effect: at 1 GB of input CPU 600 -> 437 s, shuffle 2.61 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.32 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 906 -> 872 MB; at 6 GB of input CPU 2250 -> 1645 s, shuffle 15.65 -> 6.79 GB, spill 0.02 -> 0.00 GB, read 3.86 -> 1.93 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 1057 -> 1023 MB; with hot keys, at 1 GB of input CPU 608 -> 423 s, shuffle 2.31 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.36 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 940 -> 906 MB.

@@ -196,8 +196,16 @@ def event_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scaled_event_features(spark: SparkSession, root: str) -> DataFrame:
-    counts = co.windowed_counts(*event_inputs(spark, root)).drop("label")
-    return scaled_triples(counts, build_vocabulary(counts, "event_id"))
+    """Each patient's count of a code, divided by the code's largest count.
+
+    The counts are kept, as the vocabulary, the largest counts and the result need them. The tables with a row for each
+    code are stored, so Spark knows their size and shuffles the counts for the joins only where there are many codes.
+    """
+    out = job_dir(spark, "scaled_event_features", root)
+    counts = co.windowed_counts(*event_inputs(spark, root)).drop("label").checkpoint()
+    vocab = write_table(build_vocabulary(counts, "event_id"), f"{out}/vocabulary")
+    maxima = write_table(feature_max(counts, "event_id", "count"), f"{out}/largest_counts")
+    return scaled_triples(counts, vocab, maxima)
 
 
 def mortality_samples(spark: SparkSession, root: str) -> DataFrame:

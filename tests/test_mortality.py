@@ -143,3 +143,18 @@ def test_events_are_shuffled_once_for_the_counts(spark, odd):
     finally:
         for name, value in kept.items():
             spark.conf.set(name, value)
+
+
+def test_scaled_features_shuffle_the_events_once(spark, tmp_path):
+    # Made-up events: repeated rows, null codes, values and dates, a patient without events; in the end no events at all.
+    rows = [(1, "A", "d", D(2020, 1, 1), 1.0)] * 4 + [(2, "A", None, D(2020, 1, 1), 0.0), (2, "B", "d", D(2020, 1, 2), 1.0), (2, None, "d", D(2020, 1, 3), 1.0)]
+    rows += [(3, "B", "d", D(2020, 1, 1), None), (3, "C", "d", None, 1.0), (3, "", "d", D(2020, 1, 1), 1.0), (4, "Z", "d", D(2020, 1, 1), 1.0)]
+    _outcomes(spark, [(4, D(2020, 1, 5), 1), (9, D(2020, 1, 5), 1)]).write.parquet(f"{tmp_path}/patient_mortality.parquet")
+    _events(spark, rows).write.parquet(f"{tmp_path}/patient_events.parquet")
+    scaled = m.scaled_event_features(spark, str(tmp_path))
+    assert sorted(map(tuple, scaled.collect())) == [(1, 1, "A", 1.0), (2, 1, "A", 0.25), (2, 2, "B", 1.0), (3, 0, "", 1.0)]
+    plan = scaled._jdf.queryExecution().executedPlan().toString()
+    assert "patient_events" not in plan and "hashpartitioning" not in plan  # the counts lie ready, and the codes are few
+
+    _events(spark, rows[:0]).write.mode("overwrite").parquet(f"{tmp_path}/patient_events.parquet")
+    assert m.scaled_event_features(spark, str(tmp_path)).collect() == []
